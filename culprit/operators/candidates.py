@@ -10,13 +10,13 @@ per search trial.
 
 Skew. One prefix may hold a large share of all records. Records are first
 reduced to distinct ``(keys, prefix, item)`` rows with a partial (map-side)
-aggregate, so repeats never cross the network twice. Groups with at most
-``hot_items`` distinct items are then gathered into one sorted array and
-expanded locally; larger groups never are. Their items are hashed into ``b``
-buckets and the pairs are produced by an equi-join on ``(prefix, bucket_a,
-bucket_b)``: each of the ``b * b`` cells is one join key of about
-``hot_items ** 2`` comparisons, so a hot group is spread over many tasks and no
-task holds more than a bounded slice of it.
+aggregate, so repeats never cross the network twice. Pairs then come from an
+equi-join of the distinct items with themselves on ``(prefix, bucket_a,
+bucket_b)``: a group of m items has ``b = ceil(m / hot_items)`` buckets (1 for
+most groups), each item is hashed into one bucket and meets every bucket of
+the other side, so each of the ``b * b`` join keys compares about
+``hot_items ** 2`` pairs. A hot group is spread over many tasks, no task holds
+more than a bounded slice of it, and no group is ever gathered into an array.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from culprit.functions.tokens import is_record, item_of, prefix_of, strip_cr
 
 # Groups with more distinct items than this are expanded by the bucketed
 # self-join instead of in one task.
-HOT_ITEMS = 1024
+HOT_ITEMS = 64
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -121,47 +121,30 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def _split_hot(items: DataFrame, keys: Sequence[str], hot_items: int):
-    """Split distinct items into small groups and hot groups with a bucket
-    count ``_b``. The hot side holds one row per hot group, at most
-    ``rows / hot_items`` of them; adaptive execution broadcasts it when its
-    measured size is small and keeps a shuffle join otherwise."""
+def _bucketed(items: DataFrame, keys: Sequence[str], hot_items: int) -> DataFrame:
+    """Distinct items with ``_b``, the bucket count of their group: 1 for
+    groups of at most ``hot_items`` items, else ``ceil(m / hot_items)``. Only
+    hot groups are listed on the joined side, at most ``rows / hot_items`` of
+    them; adaptive execution broadcasts that side when its measured size is
+    small and keeps a shuffle join otherwise."""
     g = _g(keys)
     sizes = items.groupBy(*g).agg(F.count("*").alias("_m"))
     hot = (sizes.where(F.col("_m") > hot_items)
-           .select(*g, F.ceil(F.col("_m") / F.lit(hot_items)).cast("int").alias("_b")))
-    # An outer join, not an anti join: an anti join would be pushed below the
-    # distinct aggregate and make the input be scanned once per branch.
-    tagged = join_on(items, hot, g, "left")
-    small = tagged.where(F.col("_b").isNull()).drop("_b")
-    big = tagged.where(F.col("_b").isNotNull())
-    return small, big
+           .select(*g, F.ceil(F.col("_m") / F.lit(hot_items)).cast("int").alias("_hb")))
+    return (join_on(items, hot, g, "left")
+            .withColumn("_b", F.coalesce(F.col("_hb"), F.lit(1)))
+            .drop("_hb"))
 
 
-def _sorted_groups(small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (small.groupBy(*_g(keys))
-            .agg(F.sort_array(F.collect_list("item")).alias("_items"))
-            .where(F.size("_items") >= 2))
-
-
-def _pairs_of_sorted(groups: DataFrame, keys: Sequence[str], positions: bool) -> DataFrame:
-    g = _g(keys)
-    first = groups.select(*g, "_items", F.posexplode("_items").alias("_i", "item_a"))
-    rest = F.slice("_items", F.col("_i") + 2, F.size("_items") - F.col("_i") - 1)
-    if not positions:
-        return first.select(*g, "item_a", F.explode(rest).alias("item_b"))
-    return (first.select(*g, "_i", "item_a", F.posexplode(rest).alias("_k", "item_b"))
-            .select(*g, F.col("_i").cast("int").alias("pos_a"),
-                    (F.col("_i") + F.col("_k") + 1).cast("int").alias("pos_b"),
-                    "item_a", "item_b"))
-
-
-def _pairs_of_hot(big: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _pairs(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pairs ``item_a < item_b`` of each group by an equi-join on ``(group,
+    bucket_a, bucket_b)``: a group of b buckets is b * b join keys, each
+    comparing one bucket of smaller items with one bucket of larger ones."""
     g = _g(keys)
     bucket = F.pmod(F.xxhash64("item"), F.col("_b")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("_b") - 1))
-    left = big.select(*g, bucket.alias("_ba"), every.alias("_bb"), F.col("item").alias("item_a"))
-    right = big.select(*g, every.alias("_ba"), bucket.alias("_bb"), F.col("item").alias("item_b"))
+    left = tagged.select(*g, bucket.alias("_ba"), every.alias("_bb"), F.col("item").alias("item_a"))
+    right = tagged.select(*g, every.alias("_ba"), bucket.alias("_bb"), F.col("item").alias("item_b"))
     return (join_on(left, right, [*g, "_ba", "_bb"])
             .where(F.col("item_a") < F.col("item_b"))
             .select(*g, "item_a", "item_b"))
@@ -190,33 +173,25 @@ def generate_candidates(recs: DataFrame, keys: Sequence[str] = (),
 
     Equal to ``SELECT DISTINCT a.prefix, a.item, b.item FROM records a JOIN
     records b ON a.prefix = b.prefix AND a.item < b.item``, without ever
-    materialising pairs of repeated records."""
-    items = distinct_items(recs, keys)
-    small, big = _split_hot(items, keys, hot_items)
-    return (_pairs_of_sorted(_sorted_groups(small, keys), keys, positions=False)
-            .unionByName(_pairs_of_hot(big, keys)))
+    materialising pairs of repeated records or gathering a group in one row."""
+    return _pairs(_bucketed(distinct_items(recs, keys), keys, hot_items), keys)
 
 
 def expand_pairs(recs: DataFrame, keys: Sequence[str] = (),
                  hot_items: int = HOT_ITEMS) -> DataFrame:
     """Every pair of positions ``pos_a < pos_b`` of each group's sorted
-    distinct items. For hot groups the position of an item is the number of
-    pairs in which it is the larger item, so ranks come from a parallel count
-    rather than from sorting the whole group in one task."""
+    distinct items. The position of an item is the number of pairs in which
+    it is the larger item, so ranks come from a parallel count rather than
+    from sorting a whole group in one task."""
     g = _g(keys)
-    items = distinct_items(recs, keys)
-    small, big = _split_hot(items, keys, hot_items)
-    local = _pairs_of_sorted(_sorted_groups(small, keys), keys, positions=True)
-    hot = _pairs_of_hot(big, keys)
-    ranks = (hot.groupBy(*g, F.col("item_b").alias("item"))
+    pairs = generate_candidates(recs, keys, hot_items)
+    ranks = (pairs.groupBy(*g, F.col("item_b").alias("item"))
              .agg(F.count("*").cast("int").alias("_r")))
-    hot_ranked = (join_on(join_on(hot, ranks.withColumnRenamed("item", "item_a")
-                                  .withColumnRenamed("_r", "pos_a"), [*g, "item_a"], "left"),
-                          ranks.withColumnRenamed("item", "item_b")
-                          .withColumnRenamed("_r", "pos_b"), [*g, "item_b"], "inner")
-                  .select(*g, F.coalesce("pos_a", F.lit(0)).alias("pos_a"), "pos_b",
-                          "item_a", "item_b"))
-    return local.unionByName(hot_ranked)
+    ra = ranks.withColumnRenamed("item", "item_a").withColumnRenamed("_r", "pos_a")
+    rb = ranks.withColumnRenamed("item", "item_b").withColumnRenamed("_r", "pos_b")
+    return (join_on(join_on(pairs, ra, [*g, "item_a"], "left"), rb, [*g, "item_b"])
+            .select(*g, F.coalesce("pos_a", F.lit(0)).alias("pos_a"), "pos_b",
+                    "item_a", "item_b"))
 
 
 def next_records(cands: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
