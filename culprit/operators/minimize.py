@@ -49,15 +49,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culprit.operators.splits import (cumulative_bounds, equal_chunk, idiv, random_chunk,
-                                      round_robin_chunk, with_position)
+                                      round_robin_chunk, with_position,
+                                      write_positioned)
 from culprit.runtime import run_folder
 
 # Trial tables up to this many rows are broadcast to the row scan.
 BROADCAST_TRIAL_ROWS = 200_000
 # Up to this many (trial, range) pairs are attached as literal conditions.
 INLINE_RANGES = 24
+# ... or when scanned rows times ranges stays below this.
+INLINE_CELLS = 20_000_000
 # Position buckets per search: bounds how many bucket rows one range yields.
 POSITION_BUCKETS = 4096
+# Levels of chunk halving tested ahead in small rounds.
+LOOKAHEAD = 3
 # Rounds whose trials hold at most this many rows test chunks and complements
 # in one query.
 COMBINE_ROWS = 2_000_000
@@ -323,23 +328,19 @@ class Minimizer:
         self.rows: DataFrame | None = None
         self.n_rows = 0
         self.width = 1
+        self.verdicts: dict[Ranges, bool] = {}
 
     # -- rows ------------------------------------------------------------
     def _materialize_rows(self, resume: bool) -> int:
-        path, meta = f"{self.folder}/rows", f"{self.folder}/meta"
         if not resume:
-            # Write the input once, so that numbering it (a sampling pass and a
-            # counting pass) reads a plain table rather than its whole lineage.
+            # Write the input once, so that sorting it (a sampling pass and a
+            # writing pass) reads a plain table rather than its whole lineage.
             self.source.write.mode("overwrite").parquet(f"{self.folder}/input")
             src = self.spark.read.parquet(f"{self.folder}/input")
-            pos = with_position(src, [*self.by, self.key])
-            pos.sortWithinPartitions("pos").write.mode("overwrite").parquet(path)
-            self.n_rows = self.spark.read.parquet(path).count()
-            self.spark.createDataFrame([(self.n_rows,)], "n long").write.mode("overwrite").json(meta)
-        else:
-            self.n_rows = self.spark.read.json(meta).first()["n"]
+            write_positioned(src, [*self.by, self.key], f"{self.folder}/numbered")
+        self.rows = self.spark.read.parquet(f"{self.folder}/numbered/rows")
+        self.n_rows = self.rows.count()
         self.width = max(1, -(-self.n_rows // POSITION_BUCKETS))
-        self.rows = self.spark.read.parquet(path)
         return self.n_rows
 
     def _start_cases(self, n: int, state: SearchState) -> list[Case]:
@@ -372,7 +373,8 @@ class Minimizer:
                 c = (pos >= F.lit(lo)) & (pos < F.lit(hi))
                 cond = c if cond is None else cond | c
             scan = scan.where(cond)
-        if len(pairs) <= INLINE_RANGES:
+        covered = size_of(cover) if cover else 0
+        if len(pairs) <= INLINE_RANGES or covered * len(pairs) <= INLINE_CELLS:
             hits = F.array(*[F.when((pos >= F.lit(lo)) & (pos < F.lit(hi)), F.lit(tid))
                              for tid, lo, hi in pairs])
             return (scan.withColumn("_trial", F.explode(hits))
@@ -401,24 +403,65 @@ class Minimizer:
                 out.add(t)
         return out
 
-    def _evaluate(self, state: SearchState, trials: list[Trial]) -> set[int]:
-        """Run trials in one query; returns indexes of failing trials."""
-        if not trials:
-            return set()
-        state.tests += len(trials)
-        if self.max_tests is not None and state.tests > self.max_tests:
-            raise BudgetExhausted(f"search needs more than {self.max_tests} trials")
-        t0 = time.perf_counter()
-        fails = self._failing(self._trial_rows(trials))
-        per = int((time.perf_counter() - t0) * 1e6 / len(trials))
+    def _evaluate(self, state: SearchState, trials: list[Trial],
+                  lookahead: Sequence[tuple[Case, Ranges]] = ()) -> set[int]:
+        """Indexes of failing trials. Verdicts are cached by position ranges,
+        so a row set is tested once (for n = 2 a complement is the other
+        chunk). ``lookahead`` row sets are tested in the same query for the
+        rounds to come."""
+        todo: dict = {}
+        for t in trials:
+            k = t.ranges or None
+            if k is None or (k not in self.verdicts and k not in todo):
+                todo[k if k is not None else id(t)] = t
+        for case, rg in lookahead:
+            if rg not in self.verdicts and rg not in todo:
+                todo[rg] = Trial(case, "lookahead", None, size_of(rg), ranges=rg)
+        run = list(todo.values())
+        fails = set()
+        if run:
+            state.tests += len(run)
+            if self.max_tests is not None and state.tests > self.max_tests:
+                raise BudgetExhausted(f"search needs more than {self.max_tests} trials")
+            t0 = time.perf_counter()
+            fails = self._failing(self._trial_rows(run))
+            per = int((time.perf_counter() - t0) * 1e6 / len(run))
+            for i, t in enumerate(run):
+                if t.ranges:
+                    self.verdicts[t.ranges] = i in fails
+                state.trials.append({
+                    "case_id": t.case.case_id, "parent_case_id": t.case.parent_id,
+                    "round": state.round, "kind": t.kind,
+                    "chunks": None if t.kind in ("confirm", "lookahead") else t.case.n,
+                    "chunk_index": t.c, "case_rows": t.case.size, "trial_rows": t.size,
+                    "failed": i in fails, "elapsed_us": per})
+        ran = {id(t): i in fails for i, t in enumerate(run)}
+        out = set()
         for i, t in enumerate(trials):
-            state.trials.append({
-                "case_id": t.case.case_id, "parent_case_id": t.case.parent_id,
-                "round": state.round, "kind": t.kind,
-                "chunks": None if t.kind == "confirm" else t.case.n,
-                "chunk_index": t.c, "case_rows": t.case.size, "trial_rows": t.size,
-                "failed": i in fails, "elapsed_us": per})
-        return fails
+            if (self.verdicts.get(t.ranges) if t.ranges else ran.get(id(t))):
+                out.add(i)
+        return out
+
+    def _lookahead(self, cases: list[Case], depth: int = LOOKAHEAD) -> list[tuple[Case, Ranges]]:
+        """Row sets the next ``depth`` rounds test if chunks keep failing: the
+        halves of every chunk, their halves, and so on."""
+        out = []
+        for case in cases:
+            level = [slice_ranges(case.ranges, lo, hi)
+                     for lo, hi in self.splitter.bounds(case.size, case.n)
+                     if 0 < hi - lo < case.size]
+            for _ in range(depth):
+                nxt = []
+                for rg in level:
+                    k = size_of(rg)
+                    if k <= max(self.min_size, 1):
+                        continue
+                    for a, b in self.splitter.bounds(k, 2):
+                        if 0 < b - a < k:
+                            nxt.append(slice_ranges(rg, a, b))
+                out += [(case, r) for r in nxt]
+                level = nxt
+        return out
 
     # -- the rules -------------------------------------------------------
     def _prepare(self, state: SearchState, cases: list[Case]) -> None:
@@ -465,7 +508,9 @@ class Minimizer:
         all_comps = [t for c in splitting for t in comp_t[c.case_id]]
         combined = sum(t.size for t in all_chunks + all_comps) <= COMBINE_ROWS
         batch = all_chunks + (all_comps if combined else [])
-        fails = self._evaluate(state, batch)
+        known = all(t.ranges and t.ranges in self.verdicts for t in batch)
+        ahead = self._lookahead(splitting) if combined and not known else ()
+        fails = self._evaluate(state, batch, ahead)
         failed = {id(t) for i, t in enumerate(batch) if i in fails}
         if not combined:
             need = [c for c in splitting
@@ -498,11 +543,6 @@ class Minimizer:
             nxt = kept
         state.open = nxt
 
-    def _confirm(self, state: SearchState, cases: list[Case]) -> list[Case]:
-        trials = [Trial(c, "confirm", None, c.size, ranges=c.ranges) for c in cases]
-        fails = self._evaluate(state, trials)
-        return [t.case for i, t in enumerate(trials) if i in fails]
-
     # -- state -----------------------------------------------------------
     def _save(self, state: SearchState):
         if not self.resumable:
@@ -525,6 +565,18 @@ class Minimizer:
         state.open = self._confirm(state, self._start_cases(n, state))
         state.seen = {c.key() for c in state.open}
 
+    def _confirm(self, state: SearchState, cases: list[Case]) -> list[Case]:
+        trials = [Trial(c, "confirm", None, c.size, ranges=c.ranges) for c in cases]
+        ahead = []
+        if self.splitter.contiguous and sum(c.size for c in cases) * 3 <= COMBINE_ROWS:
+            for c in cases:
+                for lo, hi in self.splitter.bounds(c.size, c.n):
+                    if 0 < hi - lo < c.size:
+                        ahead.append((c, slice_ranges(c.ranges, lo, hi)))
+            ahead += self._lookahead(cases)
+        fails = self._evaluate(state, trials, ahead)
+        return [t.case for i, t in enumerate(trials) if i in fails]
+
     def _resume(self, state: SearchState):
         """Hook run when a saved state is loaded."""
 
@@ -556,6 +608,9 @@ class Minimizer:
 class MembershipMinimizer(Minimizer):
     """The same search for splitters that do not cut position ranges."""
 
+    def _lookahead(self, cases):
+        return []
+
     def _members_path(self, rnd: int) -> str:
         return f"{self.folder}/members/round={rnd:06d}"
 

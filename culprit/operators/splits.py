@@ -57,9 +57,11 @@ def equal_chunk(pos: Column, n: Column | int, size: Column | int) -> Column:
 
 
 def cumulative_bounds(weights: Sequence[float]) -> tuple[list[int], int]:
-    """Integer cumulative bounds ``B`` and total for weights, exactly: the
-    weights are read as fractions and scaled by their common denominator."""
-    fr = [Fraction(w) for w in weights]
+    """Integer cumulative bounds ``B`` and total for weights: the weights are
+    read as decimal fractions and scaled by their common denominator."""
+    # Read each weight by its shortest decimal form (0.1 is 1/10), which keeps
+    # the integer bounds small enough for 64-bit products with positions.
+    fr = [Fraction(repr(float(w))) for w in weights]
     if not fr or any(w < 0 for w in fr) or sum(fr) == 0:
         raise ValueError("weights must be non-negative with a positive sum")
     den = 1
@@ -108,3 +110,29 @@ def split_random(df: DataFrame, n: int, salt: str) -> DataFrame:
 def chunk_complement(chunked: DataFrame, omit: int) -> DataFrame:
     """Every row but those of chunk ``omit``."""
     return chunked.where(F.col("chunk") != F.lit(omit))
+
+
+def write_positioned(df: DataFrame, order: Sequence[str], path: str,
+                     name: str = "pos") -> DataFrame:
+    """Write ``df`` sorted by ``order`` with a dense position column and read
+    it back. The sorted write leaves one run of keys per output file, in file
+    name order; a row's position is its file's offset (from per-file counts,
+    one row per file) plus its index within the file, so no second shuffle is
+    needed. The stored positions let Parquet skip row groups by position."""
+    spark = df.sparkSession
+    df.orderBy(*order).write.mode("overwrite").parquet(f"{path}/sorted")
+    s = spark.read.parquet(f"{path}/sorted")
+    counts = sorted((r[0], r[1]) for r in
+                    s.groupBy(F.col("_metadata.file_name")).count().collect())
+    offsets, acc = [], 0
+    for f, c in counts:
+        offsets.append((f, acc))
+        acc += c
+    off = spark.createDataFrame(offsets, "_f string, _off long")
+    out = (s.withColumn("_f", F.col("_metadata.file_name"))
+           .withColumn("_ri", F.col("_metadata.row_index"))
+           .join(F.broadcast(off), "_f")
+           .withColumn(name, (F.col("_off") + F.col("_ri")).cast("bigint"))
+           .drop("_f", "_ri", "_off"))
+    out.sortWithinPartitions(name).write.mode("overwrite").parquet(f"{path}/rows")
+    return spark.read.parquet(f"{path}/rows")
