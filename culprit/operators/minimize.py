@@ -45,7 +45,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from culprit.operators.splits import (cumulative_bounds, equal_chunk, idiv, random_chunk,
@@ -56,11 +56,9 @@ from culprit.runtime import run_folder
 # Trial tables up to this many rows are broadcast to the row scan.
 BROADCAST_TRIAL_ROWS = 200_000
 # Up to this many (trial, range) pairs are attached as literal conditions.
-INLINE_RANGES = 24
-# ... or when scanned rows times ranges stays below this.
-INLINE_CELLS = 20_000_000
-# Position buckets per search: bounds how many bucket rows one range yields.
-POSITION_BUCKETS = 4096
+INLINE_RANGES = 48
+# Target size of the bucketed trial table of one query.
+TRIAL_BUCKET_ROWS = 16_384
 # Levels of chunk halving tested ahead in small rounds.
 LOOKAHEAD = 3
 # Rounds whose trials hold at most this many rows test chunks and complements
@@ -149,6 +147,9 @@ class Splitter:
         """Position in the new case when it follows from the old one."""
         return None
 
+    # True when ``chunk`` reads ``rel`` only for cases with ``n >= size``.
+    rel_only_when_singletons = False
+
 
 class EqualSplit(Splitter):
     """Contiguous chunks, ``chunk = floor(pos * n / size)``."""
@@ -185,6 +186,8 @@ class RandomSplit(Splitter):
     reaches the case size, chunks are single rows, so the search still ends
     on a 1-minimal cause."""
 
+    rel_only_when_singletons = True
+
     def __init__(self, seed: int | str = 42):
         self.seed = str(seed)
 
@@ -327,7 +330,6 @@ class Minimizer:
         self.stop_after = stop_after
         self.rows: DataFrame | None = None
         self.n_rows = 0
-        self.width = 1
         self.verdicts: dict[Ranges, bool] = {}
 
     # -- rows ------------------------------------------------------------
@@ -340,7 +342,6 @@ class Minimizer:
             write_positioned(src, [*self.by, self.key], f"{self.folder}/numbered")
         self.rows = self.spark.read.parquet(f"{self.folder}/numbered/rows")
         self.n_rows = self.rows.count()
-        self.width = max(1, -(-self.n_rows // POSITION_BUCKETS))
         return self.n_rows
 
     def _start_cases(self, n: int, state: SearchState) -> list[Case]:
@@ -373,19 +374,21 @@ class Minimizer:
                 c = (pos >= F.lit(lo)) & (pos < F.lit(hi))
                 cond = c if cond is None else cond | c
             scan = scan.where(cond)
-        covered = size_of(cover) if cover else 0
-        if len(pairs) <= INLINE_RANGES or covered * len(pairs) <= INLINE_CELLS:
+        if len(pairs) <= INLINE_RANGES:
             hits = F.array(*[F.when((pos >= F.lit(lo)) & (pos < F.lit(hi)), F.lit(tid))
                              for tid, lo, hi in pairs])
             return (scan.withColumn("_trial", F.explode(hits))
                     .where(F.col("_trial").isNotNull())
                     .withColumn("_trial", F.col("_trial").cast("long")))
+        # Bucket width for this query: the trial table stays near
+        # TRIAL_BUCKET_ROWS rows whatever the ranges cover.
+        width = max(1, -(-sum(hi - lo for _, lo, hi in pairs) // TRIAL_BUCKET_ROWS))
         spec = [(tid, b, lo, hi) for tid, lo, hi in pairs
-                for b in range(lo // self.width, (hi - 1) // self.width + 1)]
+                for b in range(lo // width, (hi - 1) // width + 1)]
         tdf = self.spark.createDataFrame(spec, "_trial long, _bucket long, _lo long, _hi long")
         if len(spec) <= BROADCAST_TRIAL_ROWS:
             tdf = F.broadcast(tdf)
-        return (scan.withColumn("_bucket", idiv(pos, self.width)).join(tdf, "_bucket")
+        return (scan.withColumn("_bucket", idiv(pos, width)).join(tdf, "_bucket")
                 .where((pos >= F.col("_lo")) & (pos < F.col("_hi")))
                 .drop("_bucket", "_lo", "_hi"))
 
@@ -442,9 +445,12 @@ class Minimizer:
                 out.add(i)
         return out
 
-    def _lookahead(self, cases: list[Case], depth: int = LOOKAHEAD) -> list[tuple[Case, Ranges]]:
+    def _lookahead(self, cases: list[Case], depth: int | None = None) -> list[tuple[Case, Ranges]]:
         """Row sets the next ``depth`` rounds test if chunks keep failing: the
-        halves of every chunk, their halves, and so on."""
+        halves of every chunk, their halves, and so on. Deep for one or two
+        open cases, where rounds are latency-bound; one level otherwise."""
+        if depth is None:
+            depth = LOOKAHEAD if len(cases) <= 2 else 1
         out = []
         for case in cases:
             level = [slice_ranges(case.ranges, lo, hi)
@@ -617,9 +623,14 @@ class MembershipMinimizer(Minimizer):
     def _start(self, state: SearchState, n: int):
         super()._start(state, n)
         if state.open:
+            # A starting case is one range of positions, so a row's place in
+            # it is its position minus the range's start.
             rows = self._ranged_rows([(c.case_id, c.ranges) for c in state.open])
-            rows = rows.withColumnRenamed("_trial", "case_id")
-            self._write(0, with_position(rows, ["case_id", "pos"], name="_g"), ranked=True)
+            starts = F.broadcast(self.spark.createDataFrame(
+                [(c.case_id, c.ranges[0][0]) for c in state.open], "case_id long, _lo long"))
+            rows = (rows.withColumnRenamed("_trial", "case_id").join(starts, "case_id")
+                    .withColumn("rel", F.col("pos") - F.col("_lo")).drop("_lo"))
+            self._write(0, rows, ranked=False)
 
     def _resume(self, state: SearchState):
         if state.open:
@@ -639,7 +650,17 @@ class MembershipMinimizer(Minimizer):
     def _prepare(self, state: SearchState, cases: list[Case]):
         info = F.broadcast(self.spark.createDataFrame(
             [(c.case_id, c.n, c.size) for c in cases], "case_id long, _n int, _size long"))
-        self.assigned = self.members.join(info, "case_id").withColumn(
+        members = self.members
+        if self.splitter.rel_only_when_singletons:
+            # Ranks are needed only in cases cut into single rows, which hold
+            # at most n rows each; a window over such a case is bounded.
+            small = [c.case_id for c in cases if c.n >= c.size]
+            if small:
+                w = Window.partitionBy("case_id").orderBy("pos")
+                ids = F.col("case_id").isin(small)
+                members = (members.where(~ids).unionByName(
+                    members.where(ids).withColumn("rel", (F.row_number().over(w) - 1).cast("long"))))
+        self.assigned = members.join(info, "case_id").withColumn(
             "_chunk", self.splitter.chunk(F.col("rel"), F.col(self.key), F.col("_n"),
                                           F.col("_size")))
         self.chunk_sizes: dict[tuple[int, int], int] = {}
@@ -701,6 +722,8 @@ class MembershipMinimizer(Minimizer):
         rel = self.splitter.next_rel(F.col("rel"), F.col("_kind"), F.col("_c"), F.col("_n"))
         if rel is not None:
             self._write(state.round, m.withColumn("rel", rel), ranked=False)
+        elif self.splitter.rel_only_when_singletons:
+            self._write(state.round, m.withColumn("rel", F.lit(None).cast("long")), ranked=False)
         else:
             self._write(state.round, with_position(m, ["case_id", "pos"], name="_g"), ranked=True)
         return out
