@@ -473,3 +473,8 @@ def stream_faulty_outputs(spark, d):
 def stream_search_progress(spark, d):
     return SP.stream_search_progress(spark, T.table_path(d, "search_trials"),
                                      run_folder(spark, "stream_search_progress"))
+
+
+def candidate_skew_plan(spark, d):
+    """Groups the candidate job spreads over several join keys, and how."""
+    return profile.candidate_skew_plan(_recs(spark, d))

@@ -110,3 +110,17 @@ def late_lines(lines: DataFrame, min_hours: int = 48) -> DataFrame:
     return (t.where(F.col("_lag") >= F.lit(min_hours * 3_600_000_000))
             .select("row_id", "source_file", "loaded_at",
                     F.call_function("div", F.col("_lag"), F.lit(3_600_000_000)).alias("lag_hours")))
+
+
+def candidate_skew_plan(recs: DataFrame, hot_items: int = C.HOT_ITEMS) -> DataFrame:
+    """How the candidate job splits each group larger than ``hot_items``: its
+    bucket count b, the b * b join keys it becomes, and the pairs per key
+    (rounded up). Read before a run to see the largest task it will make."""
+    stats = prefix_group_stats(recs).where(F.col("n_items") > hot_items)
+    b = F.ceil(F.col("n_items") / F.lit(hot_items)).cast("bigint")
+    return (stats.withColumn("buckets", b)
+            .withColumn("join_keys", F.col("buckets") * F.col("buckets"))
+            .withColumn("pairs_per_key",
+                        F.ceil(F.col("n_candidates") / F.col("join_keys")).cast("bigint"))
+            .select("prefix", "n_records", "n_items", "buckets", "join_keys",
+                    "n_candidates", "pairs_per_key"))

@@ -31,14 +31,20 @@ def search_report(trials: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("elapsed_us"), F.lit(0)).cast("bigint").alias("elapsed_us")))
 
 
-def slowest_trials(trials: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` slowest reported trials of each request. Ranking is within a
-    request, whose trials are bounded by its search budget."""
+def slowest_trials(trials: DataFrame, k: int = 3, salt_buckets: int = 64) -> DataFrame:
+    """The ``k`` slowest reported trials of each request. One request may hold
+    a large share of the log, so the ranking runs in two steps: the top ``k``
+    of each (request, hash bucket), then the top ``k`` of those at most
+    ``k * salt_buckets`` rows per request. Every window partition is bounded."""
     t = trial_log_dedupe(trials).where(F.col("elapsed_us").isNotNull())
-    w = Window.partitionBy("request_id").orderBy(
-        F.col("elapsed_us").desc(), F.col("case_id").asc(), F.col("kind").asc(),
-        F.col("chunk_index").asc_nulls_first(), F.col("started_at").asc())
-    return (t.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("elapsed_us").desc(), F.col("case_id").asc(), F.col("kind").asc(),
+             F.col("chunk_index").asc_nulls_first(), F.col("started_at").asc()]
+    salted = t.withColumn("_s", F.pmod(F.xxhash64(*TRIAL_COLUMNS), F.lit(salt_buckets)))
+    local = (salted.withColumn("_r", F.row_number().over(
+        Window.partitionBy("request_id", "_s").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_r", "_s"))
+    w = Window.partitionBy("request_id").orderBy(*order)
+    return (local.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("request_id", "rank", "case_id", "kind", "chunk_index", "elapsed_us"))
 
