@@ -173,3 +173,14 @@ def test_budget_is_enforced(spark, sf001):
     df, _ = traced_rows(spark, sf001)
     with pytest.raises(BudgetExhausted):
         minimize(df, FaultTokenTest(), max_tests=3)
+
+
+def test_plain_test_gives_the_batched_causes(spark):
+    rows = spark.createDataFrame([(i, f"v{i}") for i in range(8)], "row_id long, value string")
+
+    def plain(df):
+        ids = {r["row_id"] for r in df.select("row_id").collect()}
+        return {0, 7} <= ids
+
+    assert causes_of(minimize(rows, plain)) == [[0, 7]]
+    assert causes_of(minimize(rows, plain)) == causes_of(minimize(rows, SetTest([{0, 7}])))
