@@ -137,11 +137,19 @@ class DifferentialTest(GroupTest):
         return group_profile(recs, keys, trigger=self.trigger)
 
     def flags(self, recs, keys):
-        return group_flags(recs, keys, trigger=self.trigger)
+        # Two boolean aggregates: the trigger is an item, and a smaller item
+        # exists (which makes two distinct items). Fixed-width buffers keep
+        # this a hash aggregate.
+        t = F.lit(self.trigger)
+        return (recs.groupBy(*keys, "prefix")
+                .agg(F.max((F.col("item") == t).cast("int")).alias("_trg"),
+                     F.max((F.col("item") < t).cast("int")).alias("_below")))
 
     def group_fails(self, p):
         if self.trigger == self.replacement:
             return F.lit(False)
+        if "_below" in p.columns:
+            return (p["_trg"] == 1) & (p["_below"] == 1)
         return (p["n_items"] >= 2) & (p["_trg"] == 1) & (p["min_item"] < F.lit(self.trigger))
 
 
