@@ -97,10 +97,14 @@ def with_output_ids(spark, d):
 
 
 def render_candidates(spark, d):
-    """Rendered candidate lines, written as text files and read back."""
+    """Rendered candidate lines; they are also written as text files (lines
+    holding a line break are set apart, as text cannot hold them)."""
     folder = run_folder(spark, "render_candidates")
-    C.render_candidates(_cands(spark, d)).write.mode("overwrite").text(folder)
-    return textio.read_lines(spark, folder).withColumnRenamed("line", "rendered")
+    C.render_candidates(_cands(spark, d)).write.mode("overwrite").parquet(f"{folder}/table")
+    out = spark.read.parquet(f"{folder}/table")
+    textio.write_lines(out.withColumnRenamed("rendered", "line"), f"{folder}/text",
+                       f"{folder}/not_written")
+    return out
 
 
 def candidates_job(spark, d):
@@ -179,7 +183,11 @@ def fault_detection_recall(spark, d):
 # -- comparisons with the legacy output --------------------------------------
 
 def scan_expected(spark, d):
-    return textio.scan_expected(T.expected_lines(spark, d))
+    """Expected candidates; rejected legacy lines are written apart with reasons."""
+    exp = T.expected_lines(spark, d)
+    textio.expected_parse_errors(exp).write.mode("overwrite").parquet(
+        run_folder(spark, "scan_expected") + "/rejected")
+    return textio.scan_expected(exp)
 
 
 def expected_parse_errors(spark, d):
@@ -217,7 +225,7 @@ def trace_back(spark, d):
     traced = _traced(spark, d, ["line"]).select("row_id", "line", "prefix", "item")
     traced.write.mode("overwrite").parquet(f"{folder}/traced")
     out = spark.read.parquet(f"{folder}/traced")
-    out.select("line").write.mode("overwrite").text(f"{folder}/traced_lines")
+    textio.write_lines(out, f"{folder}/traced_lines", f"{folder}/not_written")
     return out
 
 
@@ -309,6 +317,8 @@ def evaluate_complements(spark, d):
 # -- minimisation ----------------------------------------------------------------
 
 def _causes(result, cols=("cause_id", "row_id")):
+    """Causes of a search; its per-round report is written next to its rows."""
+    result.report().write.mode("overwrite").parquet(f"{result.search.folder}/report")
     return result.causes().select(*cols)
 
 
@@ -378,7 +388,11 @@ def resume_localize_after_stop(spark, d):
 
 
 def validate_debug_requests(spark, d):
-    return R.validate_debug_requests(T.debug_requests(spark, d))
+    """Verdict per request; rejected requests are written with their reasons."""
+    v = R.validate_debug_requests(T.debug_requests(spark, d))
+    v.where(F.col("status") == "rejected").write.mode("overwrite").parquet(
+        run_folder(spark, "validate_debug_requests") + "/rejected")
+    return v
 
 
 def run_debug_requests(spark, d):

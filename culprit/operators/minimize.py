@@ -512,7 +512,8 @@ class Minimizer:
             chunk_t[c.case_id], comp_t[c.case_id] = self._trials_of(c)
         all_chunks = [t for c in splitting for t in chunk_t[c.case_id]]
         all_comps = [t for c in splitting for t in comp_t[c.case_id]]
-        combined = sum(t.size for t in all_chunks + all_comps) <= COMBINE_ROWS
+        combined = sum(t.size if t.size >= 0 else t.case.size
+                       for t in all_chunks + all_comps) <= COMBINE_ROWS
         batch = all_chunks + (all_comps if combined else [])
         known = all(t.ranges and t.ranges in self.verdicts for t in batch)
         ahead = self._lookahead(splitting) if combined and not known else ()
@@ -664,20 +665,22 @@ class MembershipMinimizer(Minimizer):
             "_chunk", self.splitter.chunk(F.col("rel"), F.col(self.key), F.col("_n"),
                                           F.col("_size")))
         self.chunk_sizes: dict[tuple[int, int], int] = {}
-        todo = []
+        # Cases whose chunk sizes the splitter cannot tell: their sizes are
+        # counted in the same query as their trials.
+        self.uncounted: set[int] = set()
         for c in cases:
             s = self.splitter.sizes(c.size, c.n)
             if s is None:
-                todo.append(c.case_id)
+                self.uncounted.add(c.case_id)
             else:
                 for ci, k in enumerate(s):
                     self.chunk_sizes[(c.case_id, ci)] = k
-        if todo:
-            for r in (self.assigned.where(F.col("case_id").isin(todo))
-                      .groupBy("case_id", "_chunk").count().collect()):
-                self.chunk_sizes[(int(r[0]), int(r[1]))] = int(r[2])
 
     def _trials_of(self, case: Case):
+        if case.case_id in self.uncounted:
+            return ([Trial(case, "chunk", c, -1) for c in range(case.n)],
+                    [Trial(case, "complement", (j + case.off) % case.n, -1, j)
+                     for j in range(case.n)])
         chunks, comps = [], []
         for c in range(case.n):
             k = self.chunk_sizes.get((case.case_id, c), 0)
@@ -690,6 +693,57 @@ class MembershipMinimizer(Minimizer):
                 comps.append(Trial(case, "complement", c, case.size - k, j))
         return chunks, comps
 
+    def _evaluate(self, state: SearchState, trials: list[Trial],
+                  lookahead: Sequence[tuple[Case, Ranges]] = ()) -> set[int]:
+        if not trials or not any(t.size < 0 for t in trials) or not hasattr(self.test, "failing"):
+            if trials and any(t.size < 0 for t in trials):
+                self._count_uncounted(trials)
+            return super()._evaluate(state, trials, lookahead)
+        t0 = time.perf_counter()
+        ids = sorted({t.case.case_id for t in trials if t.size < 0})
+        verdicts = (self.test.failing(self._trial_rows(trials).drop(*self.hidden), ["_trial"])
+                    .select(F.lit("f").alias("t"), F.col("_trial").cast("long").alias("a"),
+                            F.lit(None).cast("long").alias("b"), F.lit(None).cast("long").alias("k")))
+        sizes = (self.assigned.where(F.col("case_id").isin(ids))
+                 .groupBy("case_id", "_chunk").count()
+                 .select(F.lit("s").alias("t"), F.col("case_id").cast("long").alias("a"),
+                         F.col("_chunk").cast("long").alias("b"), F.col("count").alias("k")))
+        fails = set()
+        for r in verdicts.unionByName(sizes).collect():
+            if r["t"] == "f":
+                fails.add(int(r["a"]))
+            else:
+                self.chunk_sizes[(int(r["a"]), int(r["b"]))] = int(r["k"])
+        per = int((time.perf_counter() - t0) * 1e6 / len(trials))
+        out = set()
+        for i, t in enumerate(trials):
+            if t.size < 0:
+                k = self.chunk_sizes.get((t.case.case_id, t.c), 0)
+                t.size = k if t.kind == "chunk" else t.case.size - k
+            if not 0 < t.size < t.case.size:
+                continue
+            state.tests += 1
+            state.trials.append({
+                "case_id": t.case.case_id, "parent_case_id": t.case.parent_id,
+                "round": state.round, "kind": t.kind, "chunks": t.case.n, "chunk_index": t.c,
+                "case_rows": t.case.size, "trial_rows": t.size, "failed": i in fails,
+                "elapsed_us": per})
+            if i in fails:
+                out.add(i)
+        if self.max_tests is not None and state.tests > self.max_tests:
+            raise BudgetExhausted(f"search needs more than {self.max_tests} trials")
+        return out
+
+    def _count_uncounted(self, trials: list[Trial]):
+        ids = sorted({t.case.case_id for t in trials if t.size < 0})
+        for r in (self.assigned.where(F.col("case_id").isin(ids))
+                  .groupBy("case_id", "_chunk").count().collect()):
+            self.chunk_sizes[(int(r[0]), int(r[1]))] = int(r[2])
+        for t in trials:
+            if t.size < 0:
+                k = self.chunk_sizes.get((t.case.case_id, t.c), 0)
+                t.size = k if t.kind == "chunk" else t.case.size - k
+
     def _trial_rows(self, trials: list[Trial]) -> DataFrame:
         if trials[0].kind == "confirm":
             return super()._trial_rows(trials)
