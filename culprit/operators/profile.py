@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from culprit.functions.tokens import FAULT_TOKEN, TOKEN_SHAPE, strip_cr, tokens
+from culprit.functions.tokens import FAULT_TOKEN, TOKEN_SHAPE, tokens
 from culprit.operators import candidates as C
 
 
