@@ -80,3 +80,24 @@ def test_text_round_trip_reports_line_breaks(spark, tmp_path):
     assert sorted(r.row_id for r in bad.collect()) == [3, 4]
     back = sorted(r.line for r in textio.read_lines(spark, str(tmp_path / "t")).collect())
     assert back == sorted(["a,b", "", "a,b", "é,ｅ"])
+
+
+def test_search_progress_survives_restart_without_double_counting(spark, sf001, tmp_path):
+    from culprit.operators.trials import TRIAL_COLUMNS
+    from culprit.sources.tables import search_trials
+    from culprit.streaming.progress import stream_search_progress
+    log = search_trials(spark, sf001).select(*TRIAL_COLUMNS)
+    src = str(tmp_path / "log")
+    # Copies shipped twice land in both deliveries.
+    log.where(F.pmod("case_id", F.lit(2)) == 0).write.mode("append").parquet(src)
+    stream_search_progress(spark, src, str(tmp_path / "p"))
+    log.write.mode("append").parquet(src)
+    got = stream_search_progress(spark, src, str(tmp_path / "p"))
+    d = log.distinct()
+    expected = (d.groupBy("request_id")
+                .agg(F.count("*").alias("trials"),
+                     F.count_distinct(F.when(F.col("parent_case_id").isNull(), F.col("case_id")))
+                     .alias("searches"), F.max("round").alias("last_round")))
+    a = sorted((r.request_id, r.trials, r.searches, r.last_round) for r in got.collect())
+    b = sorted((r.request_id, r.trials, r.searches, r.last_round) for r in expected.collect())
+    assert a == b
