@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from culprit.llm import mixing, near_texts, packing, sharding
+from culprit.llm import graph_search, mixing, near_texts, near_vectors, packing, sharding
 from culprit.llm.tables import stored
 from culprit.sources.tables import table_path
 
@@ -16,6 +16,17 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20, among all others."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return graph_search.search(graph_search.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def group_near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors with the group of same-label near duplicates they belong to."""
+    return near_vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents in 16 shards of near equal bytes, equal texts together."""
     docs = _table(spark, tables_dir, "documents")
