@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import json
 import re
+import struct
+from collections.abc import Callable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Entries after which a worker's memory of runs, and that of words, starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
-_ASCII_SPACE = re.compile(r"[ \t-\r]+")
 _LETTERS_THEN_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
 
 
@@ -26,44 +26,52 @@ def _steps(part: dict | None, name: str) -> list[dict]:
     return part.get(name, [part]) if part else []
 
 
+class _Memory(dict):
+    """Results of a function by its argument, worked out when first asked for."""
+
+    def __init__(self, work_out: Callable):
+        self._work_out = work_out
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        result = self[key] = self._work_out(key)
+        return result
+
+
 class TokenIds:
     """Ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        spec = json.loads(self._tokenizer.to_str())
+        self._whole = Tokenizer.from_file(path)
+        self._whole.encode_special_tokens = True  # their names in a text are ordinary text
+        spec = json.loads(self._whole.to_str())
         # The short cuts need a tokenizer that ignores case and drops all that its word pattern leaves out.
+        splits = _steps(spec["pre_tokenizer"], "pretokenizers")
         self._by_run = (any(x["type"] == "Lowercase" for x in _steps(spec["normalizer"], "normalizers"))
-                        and any(x["type"] == "Split" and x["behavior"] == "Removed" and x["invert"]
-                                for x in _steps(spec["pre_tokenizer"], "pretokenizers")))
-        self._runs: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {"": b""}
-
-    def _encode(self, text: str) -> bytes:
-        return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            if len(self._words) >= REMEMBERED:
-                self._words = {"": b""}
-            ids = self._words[word] = self._encode(word)
-        return ids
-
-    def _run(self, run: str) -> bytes:
-        if len(self._runs) >= REMEMBERED:
-            self._runs = {}
-        parts = _LETTERS_THEN_SIGNS.fullmatch(run)
-        ids = self._word(parts[1].lower()) + self._word(parts[2]) if parts else self._encode(run)
-        self._runs[run] = ids
-        return ids
+                        and splits[0]["type"] == "Split" and splits[0]["behavior"] == "Removed" and splits[0]["invert"])
+        if self._by_run:
+            # a lower-case word needs no normalising and no splitting
+            spec |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": splits[1:]}}
+            self._part = Tokenizer.from_str(json.dumps(spec))
+            self._parts = _Memory(lambda part: self._encode(self._part, part))
+            self._runs = _Memory(self._run)
+
+    @staticmethod
+    def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _run(self, run: bytes) -> bytes:
+        text = run.decode("utf-8", "replace")
+        parts = _LETTERS_THEN_SIGNS.fullmatch(text)
+        if not parts:
+            return self._encode(self._whole, text)
+        letters, signs = parts.groups()
+        return (self._parts[letters.lower()] if letters else b"") + (self._parts[signs] if signs else b"")
 
     def __call__(self, text: str) -> bytes:
         if not self._by_run:
-            return self._encode(text)
-        out, known = [], self._runs.get
-        for run in _ASCII_SPACE.split(text):
-            ids = known(run)
-            out.append(self._run(run) if ids is None else ids)
-        return b"".join(out)
+            return self._encode(self._whole, text)
+        # bytes are split at ASCII white space only, which is white space to every tokenizer
+        return b"".join(map(self._runs.__getitem__, text.encode("utf-8", "replace").split()))
