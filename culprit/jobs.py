@@ -159,19 +159,20 @@ def planted_bug_diff(spark, d):
 
 
 def inject_faults(spark, d):
-    """Faulty lines, written as text files; returns the rows with hit flags."""
+    """The whole input with faults planted, written as text files; returns the
+    rows with hit flags. Lines that no text file can hold go to a table of their own."""
     folder = run_folder(spark, "inject_faults")
     out = faults.inject_faults(_lines(spark, d), 0.001, "42", FAULT_TOKEN)
     out.write.mode("overwrite").parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    textio.write_lines(rows.where("hit"), f"{folder}/faulty_lines")
+    textio.write_lines(rows, f"{folder}/faulty_lines", f"{folder}/rejected_lines")
     return rows
 
 
 def fault_detection_recall(spark, d):
     """Share of planted faults that the trace step reaches."""
     injected = faults.inject_faults(_lines(spark, d), 0.001, "42", FAULT_TOKEN)
-    traced = provenance.trace_back(C.records(injected)).select(
+    traced = provenance.trace_back(C.records(injected, cleaned=True)).select(
         "row_id", F.lit(True).alias("_traced"))
     flagged = injected.where("hit").join(traced, "row_id", "left")
     return (flagged.agg(F.count("*").cast("bigint").alias("injected"),

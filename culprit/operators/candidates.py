@@ -38,17 +38,18 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", strip_cr("line"))
 
 
-def well_formed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows whose line holds a comma, as ``row_id, line`` plus ``keep``."""
+def well_formed(lines: DataFrame, keep: Sequence[str] = (), cleaned: bool = False) -> DataFrame:
+    """Rows whose line holds a comma, as ``row_id, line`` plus ``keep``.
+    Lines that are ``cleaned`` already lose no further carriage return."""
     extra = [k for k in keep if k != "line"]
-    return (clean_lines(lines)
+    return ((lines if cleaned else clean_lines(lines))
             .where(is_record("line"))
             .select("row_id", *extra, "line"))
 
 
-def records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def records(lines: DataFrame, keep: Sequence[str] = (), cleaned: bool = False) -> DataFrame:
     """Cut well-formed lines at the last comma: ``row_id, prefix, item``."""
-    wf = well_formed(lines, keep)
+    wf = well_formed(lines, keep, cleaned)
     # A record's line is never null, so neither are its parts; saying so lets
     # the optimizer drop inferred null checks, which keeps every branch that
     # reads the distinct items on one shared shuffle.

@@ -63,7 +63,7 @@ def record_width_profile(lines: DataFrame) -> DataFrame:
 def token_shape_violations(lines: DataFrame, fault_token: str = FAULT_TOKEN) -> DataFrame:
     """Tokens that are neither ``entryNum`` plus ASCII digits nor the fault
     token, with their row and position."""
-    cl = C.clean_lines(lines).where(F.col("line").isNotNull() & (F.col("line") != ""))
+    cl = C.clean_lines(lines.where(F.col("line") != ""))
     t = cl.select("row_id", F.posexplode(tokens("line")).alias("position", "token"))
     shaped = F.col("token").rlike(TOKEN_SHAPE.replace("$", r"\z")) | (F.col("token") == F.lit(fault_token))
     return t.where(~shaped).select("row_id", F.col("position").cast("int"), "token")
@@ -100,7 +100,8 @@ def file_date(source_file) -> "F.Column":
     """Midnight UTC of the ``dt=YYYY-MM-DD`` in a landing path; null when the
     path has no valid date."""
     d = F.regexp_extract(source_file, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return F.when(d != "", F.try_to_timestamp(d, F.lit("yyyy-MM-dd")))
+    day = F.unix_date(F.try_to_timestamp(d, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.when(d != "", F.timestamp_seconds(day.cast("long") * 86_400))
 
 
 def late_lines(lines: DataFrame, min_hours: int = 48) -> DataFrame:

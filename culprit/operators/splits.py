@@ -1,45 +1,30 @@
 """Dense positions and the splitters that cut a row set into chunks.
 
 ``with_position`` numbers rows 0..N-1 in key order without a global window:
-rows are range-partitioned on the key and sorted within each partition, a
-per-partition count gives each partition its offset, and the offsets (one row
-per partition) are broadcast back. No task ever holds more than its range.
+the rows are written sorted, and each file's count gives the next file its
+offset. No task ever holds more than its range of keys.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from fractions import Fraction
 from math import gcd
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from culprit.functions.tokens import salted_u32
+from culprit.runtime import run_folder
 
-_LOW33 = (1 << 33) - 1
-
-
-def with_position(df: DataFrame, order: Sequence[str] = ("row_id",),
-                  partitions: int | None = None, name: str = "pos") -> DataFrame:
-    """Add ``pos``: the number of rows before this one in ``order``. The order
-    must be a unique key. Positions are stable only while the input is, so
-    searches materialise the result once."""
-    order = list(order)
-    if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(partitions, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit(_LOW33)))
-    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = sizes.select("_part", F.coalesce(
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop("_mid", "_part", "_local", "_off"))
+
+def with_position(df: DataFrame, order: Sequence[str] = ("row_id",), name: str = "pos") -> DataFrame:
+    """Add ``pos``: the number of rows before this one in ``order``, which must
+    be a unique key. The sorted rows are written once, under the session's
+    checkpoint folder, and numbered from what was written, so all uses of the
+    result agree."""
+    return _numbered(df, order, run_folder(df.sparkSession, "positions"), name)
 
 
 def _lit(v) -> Column:
@@ -112,27 +97,35 @@ def chunk_complement(chunked: DataFrame, omit: int) -> DataFrame:
     return chunked.where(F.col("chunk") != F.lit(omit))
 
 
-def write_positioned(df: DataFrame, order: Sequence[str], path: str,
-                     name: str = "pos") -> DataFrame:
-    """Write ``df`` sorted by ``order`` with a dense position column and read
-    it back. The sorted write leaves one run of keys per output file, in file
-    name order; a row's position is its file's offset (from per-file counts,
-    one row per file) plus its index within the file, so no second shuffle is
-    needed. The stored positions let Parquet skip row groups by position."""
+def _part_number(file: str) -> tuple[int, str]:
+    """Sorts output files as the writer numbered them; beyond 100,000 files names alone don't."""
+    return int(re.match(r"part-([0-9]+)", file)[1]), file
+
+
+def _numbered(df: DataFrame, order: Sequence[str], path: str, name: str) -> DataFrame:
+    """Write ``df`` sorted by ``order`` to ``path`` and read it with positions.
+    Each output file holds one run of keys; a row's position is its file's
+    offset (from per-file counts, one row per file) plus its index in the file."""
     spark = df.sparkSession
-    df.orderBy(*order).write.mode("overwrite").parquet(f"{path}/sorted")
-    s = spark.read.parquet(f"{path}/sorted")
-    counts = sorted((r[0], r[1]) for r in
-                    s.groupBy(F.col("_metadata.file_name")).count().collect())
+    df.orderBy(*order).write.mode("overwrite").parquet(path)
+    s = spark.read.schema(df.schema).parquet(path)
+    counts = s.groupBy(F.col("_metadata.file_name")).count().collect()
     offsets, acc = [], 0
-    for f, c in counts:
+    for f, c in sorted(((r[0], r[1]) for r in counts), key=lambda fc: _part_number(fc[0])):
         offsets.append((f, acc))
         acc += c
     off = spark.createDataFrame(offsets, "_f string, _off long")
-    out = (s.withColumn("_f", F.col("_metadata.file_name"))
-           .withColumn("_ri", F.col("_metadata.row_index"))
-           .join(F.broadcast(off), "_f")
-           .withColumn(name, (F.col("_off") + F.col("_ri")).cast("bigint"))
-           .drop("_f", "_ri", "_off"))
+    return (s.withColumn("_f", F.col("_metadata.file_name"))
+            .withColumn("_ri", F.col("_metadata.row_index"))
+            .join(F.broadcast(off), "_f")
+            .withColumn(name, (F.col("_off") + F.col("_ri")).cast("bigint"))
+            .drop("_f", "_ri", "_off"))
+
+
+def write_positioned(df: DataFrame, order: Sequence[str], path: str,
+                     name: str = "pos") -> DataFrame:
+    """Write ``df`` sorted by ``order`` with a dense position column and read
+    it back. The stored positions let Parquet skip row groups by position."""
+    out = _numbered(df, order, f"{path}/sorted", name)
     out.sortWithinPartitions(name).write.mode("overwrite").parquet(f"{path}/rows")
-    return spark.read.parquet(f"{path}/rows")
+    return df.sparkSession.read.parquet(f"{path}/rows")

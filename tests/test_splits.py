@@ -23,6 +23,20 @@ def test_positions_are_dense_and_ordered(spark, tmp_path):
         assert bad == 0 and got.count() == 50000
 
 
+def test_positions_are_dense_beyond_what_range_sampling_sees(spark):
+    df = spark.range(0, 300000, 1, 6).select((F.col("id") * 7919 % 1000003).alias("row_id"), F.lit("x").alias("other"))
+    got = splits.with_position(df)
+    stats = got.agg(F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()
+    assert tuple(stats) == (300000, 0, 299999)
+    after = got.select("row_id", (F.col("pos") + 1).alias("pos")).withColumnRenamed("row_id", "before")
+    assert got.join(after, "pos").where("before >= row_id").count() == 0
+
+
+def test_files_are_taken_in_the_writers_order():
+    files = ["part-100000-a.parquet", "part-99999-a.parquet", "part-00002-a.parquet"]
+    assert sorted(files, key=splits._part_number) == files[::-1]
+
+
 def test_equal_chunks_differ_by_at_most_one():
     for size in range(1, 40):
         for n in range(1, size + 1):
