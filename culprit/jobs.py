@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from culprit.functions.tokens import (FAULT_TOKEN, REPLACEMENT_TOKEN, TRIGGER_TOKEN,
                                       WATCH_TOKEN, has_token, strip_cr)
 from culprit.operators import candidates as C
-from culprit.operators import compare, faults, failure, profile, provenance, splits, trials
+from culprit.operators import compare, faults, failure, profile, provenance, splits, suspects, trials
 from culprit.operators.minimize import EqualSplit, RandomSplit, RoundRobinSplit, minimize
 from culprit.plans import candidates_job as CJ
 from culprit.plans import localize as L
@@ -88,6 +88,12 @@ def next_level_candidates(spark, d):
     return C.next_level_candidates(_recs(spark, d))
 
 
+def next_level_by_group_limit(spark, d):
+    """(k+2)-item candidates with their group's size, to select by it."""
+    return C.next_level_with_group_size(_recs(spark, d)).select(
+        "prefix", "item_a", "item_b", "group_items")
+
+
 def candidates_by_tag(spark, d):
     return C.generate_candidates(_recs(spark, d, ["tag"]), keys=["tag"])
 
@@ -122,7 +128,7 @@ def candidates_incremental_upsert(spark, d):
 # -- faults, marks, the planted bug -----------------------------------------
 
 def filter_faulty_outputs(spark, d):
-    return faults.filter_faulty_outputs(_cands(spark, d), FAULT_TOKEN)
+    return faults.filter_faulty_outputs(C.generate_candidates(_traced(spark, d)), FAULT_TOKEN)
 
 
 def mark_outputs(spark, d):
@@ -155,7 +161,9 @@ def mutate_candidates(spark, d):
 
 
 def planted_bug_diff(spark, d):
-    return compare.planted_bug_diff(_cands(spark, d), TRIGGER_TOKEN, REPLACEMENT_TOKEN)
+    traced = provenance.trace_back(_recs(spark, d),
+                                   failure.DifferentialTest(TRIGGER_TOKEN, REPLACEMENT_TOKEN))
+    return compare.planted_bug_diff(C.generate_candidates(traced), TRIGGER_TOKEN, REPLACEMENT_TOKEN)
 
 
 def inject_faults(spark, d):
@@ -235,8 +243,54 @@ def trace_step_back(spark, d):
 
 
 def trace_forward(spark, d):
-    recs = _recs(spark, d, ["line"])
-    return provenance.trace_forward(recs, C.generate_candidates(recs.drop("line")), FAULT_TOKEN)
+    return provenance.trace_forward(_recs(spark, d, ["line"]), FAULT_TOKEN)
+
+
+def trace_picked_outputs(spark, d):
+    """Records behind the legacy job's outputs; outputs that are no candidate
+    of the current lines are written apart."""
+    recs = _recs(spark, d)
+    picks = textio.scan_expected(T.expected_lines(spark, d)).select("prefix", "item_a", "item_b").distinct()
+    folder = run_folder(spark, "trace_picked_outputs")
+    provenance.matched_picks(recs, picks).write.parquet(f"{folder}/matched")
+    matched = spark.read.parquet(f"{folder}/matched")
+    picks.exceptAll(matched).write.parquet(f"{folder}/unmatched")
+    return provenance.trace_picked(recs, matched).select(
+        "row_id", "prefix", "item", "n_picks", "in_pick")
+
+
+def withdrawn_file_impact(spark, d):
+    """Per landing file, the candidates that would vanish without it."""
+    return provenance.withdrawal_impact(_recs(spark, d, ["source_file"]))
+
+
+def explain_missing_outputs(spark, d):
+    """Outputs of the legacy job that the current lines don't yield, and why."""
+    return compare.explain_missing(_recs(spark, d), textio.scan_expected(T.expected_lines(spark, d)))
+
+
+def rank_suspect_tokens(spark, d):
+    """Tokens by how closely they go with the groups that the planted bug changes."""
+    return suspects.rank_suspect_tokens(
+        _recs(spark, d), failure.DifferentialTest(TRIGGER_TOKEN, REPLACEMENT_TOKEN))
+
+
+def quarantine_failing_lines(spark, d):
+    """Lines to set aside so that the rest passes. They are written, and so are
+    the candidates of the rest once it is tested."""
+    folder = run_folder(spark, "quarantine_failing_lines")
+    lines = _lines(spark, d)
+    test = failure.FaultTokenTest(FAULT_TOKEN)
+    raw = lines.select("row_id", "source_file", F.col("line").alias("raw"), "line")
+    (suspects.rows_to_set_aside(C.records(raw, keep=["source_file", "raw"]), test)
+     .select("row_id", "source_file", F.col("raw").alias("line"), "prefix", "item")
+     .write.parquet(f"{folder}/set_aside"))
+    aside = spark.read.parquet(f"{folder}/set_aside")
+    rest = C.records(lines).join(aside.select("row_id"), "row_id", "left_anti")
+    if test(rest):
+        raise RuntimeError(f"the input still fails without the lines in {folder}/set_aside")
+    C.generate_candidates(rest).write.parquet(f"{folder}/candidates")
+    return aside
 
 
 def stage_counts(spark, d):
@@ -348,6 +402,12 @@ def minimize_random_split(spark, d):
                             RandomSplit(42)))
 
 
+def minimize_membership_all(spark, d):
+    """Every failing subset of randomly cut traced rows is followed."""
+    return _causes(minimize(_traced(spark, d), failure.FaultTokenTest(FAULT_TOKEN),
+                            RandomSplit(42), strategy="all"))
+
+
 def custom_split(spark, d):
     return _causes(minimize(_traced(spark, d), failure.FaultTokenTest(FAULT_TOKEN),
                             RoundRobinSplit()))
@@ -365,7 +425,14 @@ def custom_test(spark, d):
 
 def localize_faults(spark, d):
     res = L.localize_faults(_lines(spark, d), run_folder(spark, "localize_faults"))
-    return res.causes
+    return res.causes.drop("line")
+
+
+def localize_text_files(spark, d):
+    """Causes found in a folder of text files, here the landing lines written as such."""
+    folder = run_folder(spark, "localize_text_files")
+    textio.write_lines(C.clean_lines(_lines(spark, d)), f"{folder}/text", f"{folder}/not_written")
+    return L.localize_text(spark, f"{folder}/text", folder).causes.select("cause_id", "row_id", "line")
 
 
 def localize_untraced(spark, d):
@@ -376,7 +443,7 @@ def localize_untraced(spark, d):
 
 def localize_marked(spark, d):
     res = L.localize_marked(_lines(spark, d), run_folder(spark, "localize_marked"))
-    return res.causes
+    return res.causes.drop("line")
 
 
 def differential_localize(spark, d):
@@ -385,7 +452,7 @@ def differential_localize(spark, d):
 
 
 def resume_localize_after_stop(spark, d):
-    return L.resume_after_stop(_lines(spark, d), run_folder(spark, "resume_localize")).causes
+    return L.resume_after_stop(_lines(spark, d), run_folder(spark, "resume_localize")).causes.drop("line")
 
 
 def validate_debug_requests(spark, d):
@@ -401,6 +468,11 @@ def run_debug_requests(spark, d):
                                 run_folder(spark, "run_debug_requests"))
 
 
+def localize_report(spark, d):
+    return R.localize_report(T.debug_requests(spark, d), _lines(spark, d),
+                             run_folder(spark, "localize_report"))
+
+
 # -- profiles ----------------------------------------------------------------
 
 def hot_prefixes(spark, d):

@@ -208,6 +208,17 @@ def next_level_candidates(recs: DataFrame, keys: Sequence[str] = (),
     return generate_candidates(next_records(level1, keys), keys, hot_items)
 
 
+def next_level_with_group_size(recs: DataFrame, hot_items: int = HOT_ITEMS) -> DataFrame:
+    """(k+2)-item candidates with ``group_items``, the number of distinct items
+    of the group they come from. The size travels with the group's key, so the
+    output is not joined again."""
+    items = distinct_items(recs)
+    sizes = items.groupBy("prefix").agg(F.count("*").alias("group_items"))
+    keys = ["group_items"]
+    level1 = generate_candidates(items.join(sizes, "prefix"), keys, hot_items)
+    return generate_candidates(next_records(level1, keys), keys, hot_items)
+
+
 def output_id() -> Column:
     """Lower-case hex MD5 of ``prefix,item_a,item_b``."""
     return F.md5(F.concat_ws(",", "prefix", "item_a", "item_b"))

@@ -13,7 +13,13 @@ round applies the first rule that fits:
 
 ``strategy="first"`` follows the first match, ``"all"`` follows every match
 (offset 0) and drops cases already seen. Empty trials and trials equal to
-their whole case are never run.
+their whole case are never run. With two chunks, the complements are the
+chunks themselves and are not tested again.
+
+A trial counts, towards ``max_tests`` and in the trial log, in the round whose
+rules read its verdict: chunks and then complements, up to the first that
+fails when only one branch is followed. Row sets tested ahead to save jobs
+count only once a round needs them, so counts do not depend on the data's size.
 
 Execution. The rows never reach the driver. They are numbered once in key
 order and written, sorted, to the run folder. For contiguous splitters a case
@@ -69,7 +75,10 @@ Ranges = tuple[tuple[int, int], ...]
 
 
 class BudgetExhausted(RuntimeError):
-    """The search needed more trials than its ``max_tests`` budget."""
+    """The search needed more trials than its ``max_tests`` budget. ``result``
+    holds the causes and the trial log up to then."""
+
+    result: "SearchResult"
 
 
 class SearchStopped(RuntimeError):
@@ -297,6 +306,13 @@ class Trial:
     size: int
     order: int = 0
     ranges: Ranges = ()
+    failed: bool = False
+    elapsed_us: int = 0
+
+    @property
+    def tells(self) -> bool:
+        """An empty trial, or one equal to its whole case, tells nothing."""
+        return self.kind == "confirm" or 0 < self.size < self.case.size
 
 
 # ---------------------------------------------------------------- search
@@ -330,16 +346,12 @@ class Minimizer:
         self.stop_after = stop_after
         self.rows: DataFrame | None = None
         self.n_rows = 0
-        self.verdicts: dict[Ranges, bool] = {}
+        self.verdicts: dict[Ranges, tuple[bool, int]] = {}
 
     # -- rows ------------------------------------------------------------
     def _materialize_rows(self, resume: bool) -> int:
         if not resume:
-            # Write the input once, so that sorting it (a sampling pass and a
-            # writing pass) reads a plain table rather than its whole lineage.
-            self.source.write.mode("overwrite").parquet(f"{self.folder}/input")
-            src = self.spark.read.parquet(f"{self.folder}/input")
-            write_positioned(src, [*self.by, self.key], f"{self.folder}/numbered")
+            write_positioned(self.source, [*self.by, self.key], f"{self.folder}/numbered")
         self.rows = self.spark.read.parquet(f"{self.folder}/numbered/rows")
         self.n_rows = self.rows.count()
         return self.n_rows
@@ -406,44 +418,52 @@ class Minimizer:
                 out.add(t)
         return out
 
-    def _evaluate(self, state: SearchState, trials: list[Trial],
-                  lookahead: Sequence[tuple[Case, Ranges]] = ()) -> set[int]:
-        """Indexes of failing trials. Verdicts are cached by position ranges,
-        so a row set is tested once (for n = 2 a complement is the other
-        chunk). ``lookahead`` row sets are tested in the same query for the
-        rounds to come."""
+    def _evaluate(self, trials: list[Trial],
+                  lookahead: Sequence[tuple[Case, Ranges]] = ()) -> None:
+        """Set ``failed`` of every trial. Verdicts are cached by position
+        ranges, so a row set is tested once. ``lookahead`` row sets are tested
+        in the same query for the rounds to come."""
         todo: dict = {}
         for t in trials:
-            k = t.ranges or None
-            if k is None or (k not in self.verdicts and k not in todo):
-                todo[k if k is not None else id(t)] = t
+            if t.ranges not in self.verdicts:
+                todo.setdefault(t.ranges or id(t), t)
         for case, rg in lookahead:
             if rg not in self.verdicts and rg not in todo:
                 todo[rg] = Trial(case, "lookahead", None, size_of(rg), ranges=rg)
         run = list(todo.values())
-        fails = set()
         if run:
-            state.tests += len(run)
-            if self.max_tests is not None and state.tests > self.max_tests:
-                raise BudgetExhausted(f"search needs more than {self.max_tests} trials")
             t0 = time.perf_counter()
             fails = self._failing(self._trial_rows(run))
             per = int((time.perf_counter() - t0) * 1e6 / len(run))
             for i, t in enumerate(run):
+                t.failed, t.elapsed_us = i in fails, per
                 if t.ranges:
-                    self.verdicts[t.ranges] = i in fails
-                state.trials.append({
-                    "case_id": t.case.case_id, "parent_case_id": t.case.parent_id,
-                    "round": state.round, "kind": t.kind,
-                    "chunks": None if t.kind in ("confirm", "lookahead") else t.case.n,
-                    "chunk_index": t.c, "case_rows": t.case.size, "trial_rows": t.size,
-                    "failed": i in fails, "elapsed_us": per})
-        ran = {id(t): i in fails for i, t in enumerate(run)}
-        out = set()
-        for i, t in enumerate(trials):
-            if (self.verdicts.get(t.ranges) if t.ranges else ran.get(id(t))):
-                out.add(i)
-        return out
+                    self.verdicts[t.ranges] = (t.failed, per)
+        for t in trials:
+            if t.ranges:
+                t.failed, t.elapsed_us = self.verdicts[t.ranges]
+
+    def _use(self, state: SearchState, trials: list[Trial], first: bool = False) -> list[Trial]:
+        """Count and log trials as the rules read them; returns those that
+        fail, only the first of them when ``first``."""
+        failing = []
+        for t in trials:
+            if not t.tells:
+                continue
+            if self.max_tests is not None and state.tests >= self.max_tests:
+                raise BudgetExhausted(f"search needs more than {self.max_tests} trials")
+            state.tests += 1
+            state.trials.append({
+                "case_id": t.case.case_id, "parent_case_id": t.case.parent_id,
+                "round": state.round, "kind": t.kind,
+                "chunks": None if t.kind == "confirm" else t.case.n,
+                "chunk_index": t.c, "case_rows": t.case.size, "trial_rows": t.size,
+                "failed": t.failed, "elapsed_us": t.elapsed_us})
+            if t.failed:
+                failing.append(t)
+                if first:
+                    break
+        return failing
 
     def _lookahead(self, cases: list[Case], depth: int | None = None) -> list[tuple[Case, Ranges]]:
         """Row sets the next ``depth`` rounds test if chunks keep failing: the
@@ -480,7 +500,7 @@ class Minimizer:
             if 0 < hi - lo < case.size:
                 chunks.append(Trial(case, "chunk", c, hi - lo,
                                     ranges=slice_ranges(case.ranges, lo, hi)))
-        for j in range(case.n):
+        for j in range(case.n if case.n > 2 else 0):
             c = (j + case.off) % case.n
             lo, hi = bounds[c]
             if 0 < hi - lo < case.size:
@@ -516,30 +536,22 @@ class Minimizer:
                        for t in all_chunks + all_comps) <= COMBINE_ROWS
         batch = all_chunks + (all_comps if combined else [])
         known = all(t.ranges and t.ranges in self.verdicts for t in batch)
-        ahead = self._lookahead(splitting) if combined and not known else ()
-        fails = self._evaluate(state, batch, ahead)
-        failed = {id(t) for i, t in enumerate(batch) if i in fails}
+        self._evaluate(batch, self._lookahead(splitting) if combined and not known else ())
         if not combined:
-            need = [c for c in splitting
-                    if not any(id(t) in failed for t in chunk_t[c.case_id])]
-            rest = [t for c in need for t in comp_t[c.case_id]]
-            fails = self._evaluate(state, rest)
-            failed |= {id(t) for i, t in enumerate(rest) if i in fails}
+            self._evaluate([t for c in splitting
+                            if not any(t.failed for t in chunk_t[c.case_id])
+                            for t in comp_t[c.case_id]])
         picks = []
         for c in splitting:
-            fc = [t for t in chunk_t[c.case_id] if id(t) in failed]
-            if fc:
-                for t in (fc[:1] if first else fc):
-                    picks.append((c, t, 2, 0))
-                continue
-            fk = sorted((t for t in comp_t[c.case_id] if id(t) in failed), key=lambda t: t.order)
-            if fk:
-                for t in (fk[:1] if first else fk):
-                    picks.append((c, t, max(c.n - 1, 2), t.c if first else 0))
-            elif c.n < c.size:
-                picks.append((c, None, min(2 * c.n, c.size), c.off))
-            else:
-                state.causes.append(c)
+            chunks = self._use(state, chunk_t[c.case_id], first)
+            comps = [] if chunks else self._use(state, comp_t[c.case_id], first)
+            picks += [(c, t, 2, 0) for t in chunks]
+            picks += [(c, t, max(c.n - 1, 2), t.c if first else 0) for t in comps]
+            if not chunks and not comps:
+                if c.n < c.size:
+                    picks.append((c, None, min(2 * c.n, c.size), c.off))
+                else:
+                    state.causes.append(c)
         nxt = self._derive(state, picks)
         if not first:
             kept = []
@@ -581,8 +593,8 @@ class Minimizer:
                     if 0 < hi - lo < c.size:
                         ahead.append((c, slice_ranges(c.ranges, lo, hi)))
             ahead += self._lookahead(cases)
-        fails = self._evaluate(state, trials, ahead)
-        return [t.case for i, t in enumerate(trials) if i in fails]
+        self._evaluate(trials, ahead)
+        return [t.case for t in self._use(state, trials)]
 
     def _resume(self, state: SearchState):
         """Hook run when a saved state is loaded."""
@@ -590,20 +602,25 @@ class Minimizer:
     def run(self) -> "SearchResult":
         state = self._load()
         n = self._materialize_rows(state is not None)
-        if state is None:
-            state = SearchState()
-            self._start(state, n)
-            self._save(state)
-        else:
-            self._resume(state)
-        while state.open and not state.done:
-            if self.stop_after is not None and state.round >= self.stop_after:
-                raise SearchStopped(f"stopped after round {state.round}; state in {self.folder}")
-            state.round += 1
-            self._round(state)
-            if not state.open:
-                state.done = True
-            self._save(state)
+        resumed = state is not None
+        state = state or SearchState()
+        try:
+            if resumed:
+                self._resume(state)
+            else:
+                self._start(state, n)
+                self._save(state)
+            while state.open and not state.done:
+                if self.stop_after is not None and state.round >= self.stop_after:
+                    raise SearchStopped(f"stopped after round {state.round}; state in {self.folder}")
+                state.round += 1
+                self._round(state)
+                if not state.open:
+                    state.done = True
+                self._save(state)
+        except BudgetExhausted as e:
+            e.result = SearchResult(self, state)
+            raise
         return SearchResult(self, state)
 
     # -- results ---------------------------------------------------------
@@ -680,25 +697,27 @@ class MembershipMinimizer(Minimizer):
         if case.case_id in self.uncounted:
             return ([Trial(case, "chunk", c, -1) for c in range(case.n)],
                     [Trial(case, "complement", (j + case.off) % case.n, -1, j)
-                     for j in range(case.n)])
+                     for j in range(case.n if case.n > 2 else 0)])
         chunks, comps = [], []
         for c in range(case.n):
             k = self.chunk_sizes.get((case.case_id, c), 0)
             if 0 < k < case.size:
                 chunks.append(Trial(case, "chunk", c, k))
-        for j in range(case.n):
+        for j in range(case.n if case.n > 2 else 0):
             c = (j + case.off) % case.n
             k = self.chunk_sizes.get((case.case_id, c), 0)
             if 0 < k < case.size:
                 comps.append(Trial(case, "complement", c, case.size - k, j))
         return chunks, comps
 
-    def _evaluate(self, state: SearchState, trials: list[Trial],
-                  lookahead: Sequence[tuple[Case, Ranges]] = ()) -> set[int]:
-        if not trials or not any(t.size < 0 for t in trials) or not hasattr(self.test, "failing"):
-            if trials and any(t.size < 0 for t in trials):
+    def _evaluate(self, trials: list[Trial],
+                  lookahead: Sequence[tuple[Case, Ranges]] = ()) -> None:
+        uncounted = any(t.size < 0 for t in trials)
+        if not uncounted or not hasattr(self.test, "failing"):
+            if uncounted:
                 self._count_uncounted(trials)
-            return super()._evaluate(state, trials, lookahead)
+            super()._evaluate([t for t in trials if t.tells], lookahead)
+            return
         t0 = time.perf_counter()
         ids = sorted({t.case.case_id for t in trials if t.size < 0})
         verdicts = (self.test.failing(self._trial_rows(trials).drop(*self.hidden), ["_trial"])
@@ -708,41 +727,30 @@ class MembershipMinimizer(Minimizer):
                  .groupBy("case_id", "_chunk").count()
                  .select(F.lit("s").alias("t"), F.col("case_id").cast("long").alias("a"),
                          F.col("_chunk").cast("long").alias("b"), F.col("count").alias("k")))
-        fails = set()
         for r in verdicts.unionByName(sizes).collect():
             if r["t"] == "f":
-                fails.add(int(r["a"]))
+                trials[r["a"]].failed = True
             else:
                 self.chunk_sizes[(int(r["a"]), int(r["b"]))] = int(r["k"])
+        self._fill_sizes(trials)
         per = int((time.perf_counter() - t0) * 1e6 / len(trials))
-        out = set()
-        for i, t in enumerate(trials):
+        for t in trials:
+            t.elapsed_us = per
+
+    def _fill_sizes(self, trials: list[Trial]):
+        for t in trials:
             if t.size < 0:
                 k = self.chunk_sizes.get((t.case.case_id, t.c), 0)
                 t.size = k if t.kind == "chunk" else t.case.size - k
-            if not 0 < t.size < t.case.size:
-                continue
-            state.tests += 1
-            state.trials.append({
-                "case_id": t.case.case_id, "parent_case_id": t.case.parent_id,
-                "round": state.round, "kind": t.kind, "chunks": t.case.n, "chunk_index": t.c,
-                "case_rows": t.case.size, "trial_rows": t.size, "failed": i in fails,
-                "elapsed_us": per})
-            if i in fails:
-                out.add(i)
-        if self.max_tests is not None and state.tests > self.max_tests:
-            raise BudgetExhausted(f"search needs more than {self.max_tests} trials")
-        return out
+        for t in trials:
+            t.failed = t.failed and t.tells
 
     def _count_uncounted(self, trials: list[Trial]):
         ids = sorted({t.case.case_id for t in trials if t.size < 0})
         for r in (self.assigned.where(F.col("case_id").isin(ids))
                   .groupBy("case_id", "_chunk").count().collect()):
             self.chunk_sizes[(int(r[0]), int(r[1]))] = int(r[2])
-        for t in trials:
-            if t.size < 0:
-                k = self.chunk_sizes.get((t.case.case_id, t.c), 0)
-                t.size = k if t.kind == "chunk" else t.case.size - k
+        self._fill_sizes(trials)
 
     def _trial_rows(self, trials: list[Trial]) -> DataFrame:
         if trials[0].kind == "confirm":

@@ -49,12 +49,56 @@ def trace_step_back(recs: DataFrame, token: str = FAULT_TOKEN) -> DataFrame:
                     F.col("n_items").cast("bigint"), t.n_faulty(p).alias("n_faulty")))
 
 
-def trace_forward(recs_with_line: DataFrame, cands: DataFrame,
-                  token: str = FAULT_TOKEN) -> DataFrame:
-    """From records whose line holds ``token`` to every candidate of their
-    group, the group being the unit of lineage."""
-    sources = recs_with_line.where(has_token("line", token)).select("row_id", "prefix")
-    return sources.join(cands, "prefix").select("row_id", "prefix", "item_a", "item_b")
+def matched_picks(recs: DataFrame, picks: DataFrame) -> DataFrame:
+    """The distinct ``(prefix, item_a, item_b)`` of ``picks`` that are
+    candidates of the records, found without building candidates."""
+    items = C.distinct_items(recs)
+    return (picks.select("prefix", "item_a", "item_b").where("item_a < item_b").distinct()
+            .join(items.withColumnRenamed("item", "item_a"), ["prefix", "item_a"], "left_semi")
+            .join(items.withColumnRenamed("item", "item_b"), ["prefix", "item_b"], "left_semi")
+            .select("prefix", "item_a", "item_b"))
+
+
+def trace_picked(recs: DataFrame, matched: DataFrame) -> DataFrame:
+    """Every record behind the picked candidates ``matched``: all records of
+    their groups, with the group's number of picks and whether the record's
+    own item is in one of them."""
+    per_group = matched.groupBy("prefix").agg(F.count("*").alias("n_picks"))
+    picked = (matched.select("prefix", F.explode(F.array("item_a", "item_b")).alias("item"))
+              .distinct().withColumn("_in", F.lit(True)))
+    return (recs.join(per_group, "prefix").join(picked, ["prefix", "item"], "left")
+            .withColumn("in_pick", F.coalesce("_in", F.lit(False))).drop("_in"))
+
+
+def trace_rows_forward(recs: DataFrame, sources: DataFrame) -> DataFrame:
+    """From each chosen record (``row_id, prefix``) to every candidate of its
+    group, the group being the unit of lineage. Only the groups of chosen
+    records are paired."""
+    chosen = recs.join(sources.select("prefix").distinct(), "prefix", "left_semi")
+    return (sources.select("row_id", "prefix").join(C.generate_candidates(chosen), "prefix")
+            .select("row_id", "prefix", "item_a", "item_b"))
+
+
+def trace_forward(recs_with_line: DataFrame, token: str = FAULT_TOKEN) -> DataFrame:
+    """From records whose line holds ``token`` to every candidate of their group."""
+    return trace_rows_forward(recs_with_line, recs_with_line.where(has_token("line", token)))
+
+
+def withdrawal_impact(recs: DataFrame) -> DataFrame:
+    """Candidates that vanish when one ``source_file`` is withdrawn: those with
+    an item that its group has from that file alone. Pairs are built only
+    around such items."""
+    items = (recs.groupBy("prefix", "item")
+             .agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
+             .select("prefix", "item", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_sole")))
+    left = (items.where("_sole is not null")
+            .select("prefix", F.col("item").alias("x"), F.col("_sole").alias("source_file")))
+    right = items.select("prefix", F.col("item").alias("y"), F.col("_sole").alias("_other"))
+    # With both items from the same file alone, the pair is listed from its smaller item.
+    twice = F.col("source_file").eqNullSafe(F.col("_other")) & (F.col("y") < F.col("x"))
+    return (C.item_pairs(left, right).where(~twice)
+            .select("source_file", "prefix", F.least("x", "y").alias("item_a"),
+                    F.greatest("x", "y").alias("item_b")))
 
 
 def stage_counts(lines: DataFrame, recs: DataFrame, token: str = FAULT_TOKEN) -> DataFrame:

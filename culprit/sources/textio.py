@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culprit.functions.tokens import strip_cr
+from culprit.operators.splits import with_position
 
 # White space of the legacy output: runs of spaces, tabs, CR and LF.
 _TOKEN = r"[^ \t\r\n]+"
@@ -17,6 +18,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text lines under ``path`` with ``row_id``, a line's place among all
+    lines in byte order. Equal lines can't be told apart, so any reading of the
+    same files, however they are split, gives the same rows. A line that is
+    repeated very often is still spread over partitions."""
+    lines = read_lines(spark, path).withColumn("_copy", F.monotonically_increasing_id())
+    return with_position(lines, ["line", "_copy"], "row_id").drop("_copy")
+
+
 def writable(line) -> "F.Column":
     """A text line can hold neither a carriage return nor a line feed."""
     return ~(F.instr(line, "\r") > 0) & ~(F.instr(line, "\n") > 0)
