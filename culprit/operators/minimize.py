@@ -639,6 +639,7 @@ class MembershipMinimizer(Minimizer):
         return f"{self.folder}/members/round={rnd:06d}"
 
     def _start(self, state: SearchState, n: int):
+        self.row_sets: set[tuple] = set()
         super()._start(state, n)
         if state.open:
             # A starting case is one range of positions, so a row's place in
@@ -651,6 +652,7 @@ class MembershipMinimizer(Minimizer):
             self._write(0, rows, ranked=False)
 
     def _resume(self, state: SearchState):
+        self.row_sets = set()
         if state.open:
             self.members = self.spark.read.parquet(self._members_path(state.open[0].home))
 
@@ -788,7 +790,21 @@ class MembershipMinimizer(Minimizer):
             self._write(state.round, m.withColumn("rel", F.lit(None).cast("long")), ranked=False)
         else:
             self._write(state.round, with_position(m, ["case_id", "pos"], name="_g"), ranked=True)
-        return out
+        return out if self.strategy == "first" else self._not_seen(state, out)
+
+    def _not_seen(self, state: SearchState, cases: list[Case]) -> list[Case]:
+        """Cases whose row set has not been cut into as many chunks before. Row
+        sets are compared by count and 128 bits of hashes of their positions."""
+        sets = {r[0]: tuple(r)[1:] for r in
+                self.spark.read.parquet(self._members_path(state.round)).groupBy("case_id")
+                .agg(F.count("*"), F.bit_xor(F.xxhash64("pos")),
+                     F.bit_xor(F.xxhash64("pos", F.lit(1)))).collect()}
+        kept = {}
+        for c in cases:
+            kept.setdefault((c.n, *sets[c.case_id]), c)
+        new = [c for k, c in kept.items() if k not in self.row_sets]
+        self.row_sets.update(kept)
+        return new
 
     def cause_rows(self, causes: list[Case]) -> DataFrame:
         parts = []

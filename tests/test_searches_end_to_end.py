@@ -125,3 +125,11 @@ def test_group_size_travels_with_next_level(spark):
                                  "row_id long, prefix string, item string")
     got = {(r.prefix, r.item_a, r.item_b, r.group_items) for r in C.next_level_with_group_size(recs).collect()}
     assert got == {("p,a", "b", "c", 4), ("p,a", "b", "d", 4), ("p,a", "c", "d", 4), ("p,b", "c", "d", 4)}
+
+
+def test_random_cuts_follow_each_row_set_once(spark):
+    rows = spark.range(8).withColumnRenamed("id", "row_id")
+    res = M.minimize(rows, SetTest([{1, 4, 6}]), M.RandomSplit(42), strategy="all")
+    assert causes_of(res) == [[1, 4, 6]]
+    followed = {t["case_id"] for t in res.state.trials if t["kind"] != "confirm"}
+    assert len(followed) < 60
