@@ -32,6 +32,10 @@ trial. When a round's trials hold many rows, chunks are tested first and the
 complements only of cases with no failing chunk; small rounds test both in
 one query, which halves the number of jobs.
 
+A search that starts one case per group keeps cases and verdicts as tables in
+the run folder (``GroupMinimizer``), since failing groups grow with the input.
+A round is then a few joins, and the driver reads only how many cases are open.
+
 Splitters that do not cut ranges (random, round-robin, user-defined) keep each
 open case's rows in a table ``(case_id, rel, ...)``, rewritten each round
 (``MembershipMinimizer``); ``rel`` is a row's position in its case, carried
@@ -49,7 +53,9 @@ import json
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,6 +77,9 @@ LOOKAHEAD = 3
 # in one query.
 COMBINE_ROWS = 2_000_000
 
+# Positions that share a bucket when rows meet the trials of many groups.
+GROUP_BUCKET = 32
+
 Ranges = tuple[tuple[int, int], ...]
 
 
@@ -315,6 +324,23 @@ class Trial:
         return self.kind == "confirm" or 0 < self.size < self.case.size
 
 
+def range_trials(splitter: Splitter, case: Case) -> tuple[list[Trial], list[Trial]]:
+    """Chunks and complements of a case made of position ranges."""
+    chunks, comps = [], []
+    bounds = splitter.bounds(case.size, case.n)
+    for c, (lo, hi) in enumerate(bounds):
+        if 0 < hi - lo < case.size:
+            chunks.append(Trial(case, "chunk", c, hi - lo,
+                                ranges=slice_ranges(case.ranges, lo, hi)))
+    for j in range(case.n if case.n > 2 else 0):
+        c = (j + case.off) % case.n
+        lo, hi = bounds[c]
+        if 0 < hi - lo < case.size:
+            comps.append(Trial(case, "complement", c, case.size - (hi - lo), j,
+                               minus_ranges(case.ranges, lo, hi)))
+    return chunks, comps
+
+
 # ---------------------------------------------------------------- search
 
 class Minimizer:
@@ -363,7 +389,10 @@ class Minimizer:
             return [self._new(state, None, ((0, n),), 2, 0)]
         groups = (self.rows.groupBy(*self.by)
                   .agg(F.min("pos").alias("lo"), (F.max("pos") + 1).alias("hi"))
-                  .orderBy("lo").collect())
+                  .orderBy("lo"))
+        if self.max_tests is not None:  # each group costs a trial, so the budget ends before later groups
+            groups = groups.limit(self.max_tests + 1)
+        groups = groups.collect()
         return [self._new(state, None, ((int(g["lo"]), int(g["hi"])),), 2, 0) for g in groups]
 
     def _new(self, state, parent: Case | None, ranges: Ranges, n: int, off: int,
@@ -494,19 +523,7 @@ class Minimizer:
         """Hook run before a round's trials are built."""
 
     def _trials_of(self, case: Case) -> tuple[list[Trial], list[Trial]]:
-        chunks, comps = [], []
-        bounds = self.splitter.bounds(case.size, case.n)
-        for c, (lo, hi) in enumerate(bounds):
-            if 0 < hi - lo < case.size:
-                chunks.append(Trial(case, "chunk", c, hi - lo,
-                                    ranges=slice_ranges(case.ranges, lo, hi)))
-        for j in range(case.n if case.n > 2 else 0):
-            c = (j + case.off) % case.n
-            lo, hi = bounds[c]
-            if 0 < hi - lo < case.size:
-                comps.append(Trial(case, "complement", c, case.size - (hi - lo), j,
-                                   minus_ranges(case.ranges, lo, hi)))
-        return chunks, comps
+        return range_trials(self.splitter, case)
 
     def _derive(self, state: SearchState,
                 picks: list[tuple[Case, Trial | None, int, int]]) -> list[Case]:
@@ -819,21 +836,159 @@ class MembershipMinimizer(Minimizer):
         return rows
 
 
+class GroupMinimizer(Minimizer):
+    """The same search from one case per group, with cases and verdicts in tables.
+
+    ``cases`` has a table per round, of open cases and causes; ``verdicts`` has
+    the trials of each round. A row set that two rounds need is tested twice."""
+
+    def _cases(self, rounds: Sequence[int]) -> DataFrame:
+        paths = [f"{self.folder}/cases/{r:06d}/rows" for r in rounds]
+        return self.spark.read.parquet(*paths).withColumn("case_id", F.col("pos") + F.col("base")).drop("pos", "base")
+
+    def _write_cases(self, state: SearchState, cases: DataFrame) -> int:
+        """Number and write the cases after a round; returns how many are open."""
+        write_positioned(cases.withColumn("base", F.lit(state.next_id).cast("long")), ["parent_id", "place"],
+                         f"{self.folder}/cases/{state.round:06d}")
+        return self._count_open(state)
+
+    def _count_open(self, state: SearchState) -> int:
+        n, still_open = self._cases([state.round]).agg(F.count("*"), F.count_if("open")).first()
+        state.next_id += n
+        return still_open
+
+    def _rows_of(self, trials: DataFrame) -> DataFrame:
+        """The rows of each trial with its ``_case`` and ``_place``."""
+        spans = (trials.select(F.col("case_id").alias("_case"), F.col("place").alias("_place"), F.explode("ranges").alias("_r"))
+                 .select("_case", "_place", F.col("_r")[0].alias("_lo"), F.col("_r")[1].alias("_hi"))
+                 .withColumn("_bucket", F.explode(F.sequence(idiv(F.col("_lo"), GROUP_BUCKET), idiv(F.col("_hi") - 1, GROUP_BUCKET)))))
+        return (self.rows.withColumn("_bucket", idiv(F.col("pos"), GROUP_BUCKET)).join(spans, "_bucket")
+                .where((F.col("pos") >= F.col("_lo")) & (F.col("pos") < F.col("_hi"))).drop("_bucket", "_lo", "_hi"))
+
+    def _judge(self, state: SearchState, kind: str, trials: DataFrame) -> DataFrame:
+        """Test row sets and write them with their verdicts."""
+        t0, path = time.perf_counter(), f"{self.folder}/verdicts/{state.round:06d}/{kind}"
+        trials.write.mode("overwrite").parquet(f"{path}/trials")
+        trials = self.spark.read.parquet(f"{path}/trials")
+        failing = (self.test.failing(self._rows_of(trials).drop(*self.hidden), ["_case", "_place"])
+                   .select(F.col("_case").alias("case_id"), F.col("_place").alias("place"), F.lit(True).alias("failed")).distinct())
+        (trials.join(failing, ["case_id", "place"], "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
+         .write.mode("overwrite").parquet(f"{path}/judged"))
+        judged = self.spark.read.parquet(f"{path}/judged")
+        state.trials.append({"round": state.round, "kind": kind,
+                             "elapsed_us": int((time.perf_counter() - t0) * 1e6 / max(judged.count(), 1))})
+        return judged
+
+    def _cut(self, cases: DataFrame, kind: str) -> DataFrame:
+        """The chunks or complements of every case, in the order in which the rules read them."""
+        splitter = self.splitter
+
+        def cut(batches):
+            for batch in batches:
+                for r in batch.itertuples():
+                    ranges = tuple((int(lo), int(hi)) for lo, hi in r.ranges)
+                    case = Case(r.case_id, None, r.n, r.off, r.size, ranges)
+                    trials = range_trials(splitter, case)[kind == "complement"]
+                    if trials:
+                        yield pd.DataFrame({
+                            "case_id": r.case_id, "place": range(len(trials)), "c": [t.c for t in trials], "rows": [t.size for t in trials],
+                            "ranges": [[list(x) for x in t.ranges] for t in trials]})
+
+        cut_rows = cases.select("case_id", "n", "off", "size", "ranges").mapInPandas(
+            cut, "case_id long, place int, c int, rows long, ranges array<array<long>>")
+        return cut_rows.join(cases.select("case_id", "parent_id", "n", "size"), "case_id")
+
+    def _start(self, state: SearchState, n: int) -> int:
+        groups = self.rows.groupBy(*self.by).agg(F.min("pos").alias("lo"), (F.max("pos") + 1).alias("hi"))
+        whole = groups.select(
+            (F.col("lo") + 1).alias("case_id"), F.lit(0).alias("place"), F.lit(None).cast("int").alias("c"),
+            (F.col("hi") - F.col("lo")).alias("rows"), F.array(F.array("lo", "hi")).alias("ranges"),
+            F.lit(None).cast("long").alias("parent_id"), F.lit(2).alias("n"), (F.col("hi") - F.col("lo")).alias("size"))
+        state.next_id = n + 1  # a group is known by the place of its first row
+        failing = self._judge(state, "confirm", whole).where("failed")
+        failing.select(
+            F.col("case_id").alias("pos"), F.lit(0).cast("long").alias("base"), "parent_id", "place", "n", F.lit(0).alias("off"), "size", "ranges",
+            (F.col("size") > self.min_size).alias("open")).write.mode("overwrite").parquet(f"{self.folder}/cases/{state.round:06d}/rows")
+        return self._count_open(state)
+
+    def _round(self, state: SearchState) -> int:
+        first = self.strategy == "first"
+        cases = self._cases([state.round - 1]).where("open")
+        chunks = self._judge(state, "chunk", self._cut(cases, "chunk")).where("failed").withColumn("kind", F.lit("chunk"))
+        whole = cases.join(chunks, "case_id", "left_anti")
+        comps = self._judge(state, "complement", self._cut(whole, "complement")).where("failed").withColumn("kind", F.lit("complement"))
+        hits = chunks.unionByName(comps)
+        if first:
+            hits = hits.join(hits.groupBy("case_id").agg(F.min("place").alias("place")), ["case_id", "place"])
+        is_chunk = F.col("kind") == "chunk"
+        found = hits.select(
+            F.col("case_id").alias("parent_id"), "place", F.when(is_chunk, 2).otherwise(F.greatest(F.col("n") - 1, F.lit(2))).alias("n"),
+            F.when(is_chunk | F.lit(not first), 0).otherwise(F.col("c")).alias("off"), F.col("rows").alias("size"), "ranges",
+            (F.col("rows") > self.min_size).alias("open"))
+        finer = F.col("n") < F.col("size")  # else no smaller row set fails, and the case is a cause
+        kept = whole.join(comps, "case_id", "left_anti").select(
+            F.col("case_id").alias("parent_id"), F.lit(0).alias("place"),
+            F.when(finer, F.least(2 * F.col("n"), F.col("size"))).otherwise(0).cast("int").alias("n"), "off", "size", "ranges", finer.alias("open"))
+        after = found.unionByName(kept)
+        if not first:
+            after = (after.groupBy("ranges", "n").agg(F.min(F.struct("parent_id", "place", "off", "size", "open")).alias("_c"))
+                     .select("ranges", "n", "_c.*").join(self._cases(range(state.round)), ["ranges", "n"], "left_anti"))
+        return self._write_cases(state, after)
+
+    def run(self) -> "SearchResult":
+        state = self._load()
+        n = self._materialize_rows(state is not None)
+        if state is None:
+            state = SearchState()
+            state.done = not n or not self._start(state, n)
+            self._save(state)
+        while not state.done:
+            if self.stop_after is not None and state.round >= self.stop_after:
+                raise SearchStopped(f"stopped after round {state.round}; state in {self.folder}")
+            state.round += 1
+            state.done = not self._round(state)
+            self._save(state)
+        return GroupResult(self, state)
+
+    def found_rows(self, state: SearchState) -> DataFrame:
+        """Rows of each cause with ``_trial``, the cause's case."""
+        causes = self._cases(range(state.round + 1)).where("not open").withColumn("place", F.lit(0))
+        return self._rows_of(causes).drop("_place").withColumnRenamed("_case", "_trial")
+
+    def trial_log(self, state: SearchState) -> DataFrame:
+        """The trials that the rules read: of one case and kind, those up to the first failing one if only that is followed."""
+        parts = []
+        for t in state.trials:
+            judged = self.spark.read.parquet(f"{self.folder}/verdicts/{t['round']:06d}/{t['kind']}/judged")
+            if self.strategy == "first":
+                ends = judged.where("failed").groupBy("case_id").agg(F.min("place").alias("_end"))
+                judged = judged.join(ends, "case_id", "left").where("_end is null or place <= _end")
+            parts.append(judged.select(
+                "case_id", F.col("parent_id").alias("parent_case_id"), F.lit(t["round"]).alias("round"), F.lit(t["kind"]).alias("kind"),
+                F.lit(None).cast("int").alias("chunks") if t["kind"] == "confirm" else F.col("n").alias("chunks"),
+                F.col("c").alias("chunk_index"), F.col("size").alias("case_rows"), F.col("rows").alias("trial_rows"),
+                "failed", F.lit(t["elapsed_us"]).cast("long").alias("elapsed_us")))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], TRIAL_LOG_SCHEMA)
+
+
 class SearchResult:
     """Causes and the trial log of a finished search."""
 
     def __init__(self, search: Minimizer, state: SearchState):
         self.search, self.state = search, state
 
+    def _cause_rows(self) -> DataFrame | None:
+        return self.search.cause_rows(self.state.causes) if self.state.causes else None
+
     def causes(self, retest: bool = True) -> DataFrame:
         """Distinct causes, one row per (cause, row), with ``cause_id``: the
         cause's keys ascending joined by '-'. With ``retest`` every cause is
         tested once more and only causes that still fail are kept."""
         s = self.search
         cols = list(s.source.columns)
-        if not self.state.causes:
+        rows = self._cause_rows()
+        if rows is None:
             return s.rows.select(F.lit(None).cast("string").alias("cause_id"), *cols).limit(0)
-        rows = s.cause_rows(self.state.causes)
         ids = rows.groupBy("_trial").agg(
             F.array_join(F.transform(F.sort_array(F.collect_list(F.col(s.key))),
                                      lambda x: x.cast("string")), "-").alias("cause_id"))
@@ -862,8 +1017,20 @@ class SearchResult:
                      F.sum("elapsed_us").alias("elapsed_us")))
 
 
+class GroupResult(SearchResult):
+    """Causes and the trial log of a search whose state is in tables."""
+
+    def _cause_rows(self) -> DataFrame | None:
+        return self.search.found_rows(self.state) if self.search.n_rows else None
+
+    def trials(self) -> DataFrame:
+        return self.search.trial_log(self.state)
+
+
 def minimize(rows: DataFrame, test, splitter: Splitter | None = None, **kw) -> SearchResult:
     """Run a search with the engine its splitter needs."""
     splitter = splitter or EqualSplit()
     engine = Minimizer if splitter.contiguous else MembershipMinimizer
+    if splitter.contiguous and kw.get("by") and kw.get("max_tests") is None and hasattr(test, "failing"):
+        engine = GroupMinimizer
     return engine(rows, test, splitter, **kw).run()

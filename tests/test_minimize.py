@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from culprit.functions.tokens import FAULT_TOKEN
 from culprit.operators import candidates as C
 from culprit.operators.failure import FaultTokenTest
-from culprit.operators.minimize import (EqualSplit, RandomSplit, RoundRobinSplit,
+from culprit.operators.minimize import (EqualSplit, Minimizer, RandomSplit, RoundRobinSplit,
                                         WeightedSplit, minimize)
 from culprit.operators.provenance import trace_back
 from culprit.sources.tables import itemset_lines
@@ -32,6 +32,14 @@ class SetTest:
         return out.distinct()
 
 
+class OnePassSetTest(SetTest):
+    """The same test with one aggregation for all sets."""
+
+    def failing(self, rows, keys):
+        hits = rows.groupBy(*keys).agg(*(F.count_if(F.col("row_id").isin(s)).alias(f"k{i}") for i, s in enumerate(self.sets)))
+        return hits.where(" or ".join(f"k{i} = {len(s)}" for i, s in enumerate(self.sets))).select(*keys)
+
+
 def causes_of(result):
     rows = result.causes().collect()
     out = {}
@@ -150,6 +158,25 @@ def test_by_prefix_reaches_every_failing_prefix(spark, sf001):
     assert got == prefixes
 
 
+@pytest.mark.parametrize("strategy", ["first", "all"])
+def test_grouped_search_equals_one_without_tables(spark, strategy):
+    rows = spark.createDataFrame([(i, i // 5) for i in range(20)], "row_id long, part int")
+    test = OnePassSetTest([{0, 4}, {5, 6}, {8, 9}, {10}, {11, 14}])
+    tables = minimize(rows, test, strategy=strategy, by=["part"])
+    lists = Minimizer(rows, test, strategy=strategy, by=["part"]).run()
+    assert causes_of(tables) == causes_of(lists) != []
+    logs = [sorted(map(str, r.trials().drop("case_id", "parent_case_id", "elapsed_us").collect())) for r in (tables, lists)]
+    assert logs[0] == logs[1]
+
+
+def test_search_state_in_memory_does_not_grow_with_groups(spark):
+    def state(groups):
+        rows = spark.createDataFrame([(i, i // 2) for i in range(2 * groups)], "row_id long, part int")
+        return minimize(rows, OnePassSetTest([{2 * g} for g in range(groups)]), by=["part"]).state
+    few, many = state(2), state(12)
+    assert [len(few.trials), len(few.causes), len(few.seen)] == [len(many.trials), len(many.causes), len(many.seen)]
+
+
 def test_resume_gives_the_uninterrupted_causes(spark, sf001, tmp_path):
     from culprit.operators.minimize import SearchStopped
     df, _ = traced_rows(spark, sf001)

@@ -57,7 +57,7 @@ def test_a_stopped_search_resumes(lines, tmp_path, stop_after):
     whole = L.localize_faults(lines, str(tmp_path / "whole"))
     again = L.resume_after_stop(lines, str(tmp_path / "stopped"), stop_after)
     assert found(again) == found(whole)
-    assert len(again.search.state.trials) == len(whole.search.state.trials)
+    assert again.search.trials().count() == whole.search.trials().count() > 0
 
 
 def test_text_files_are_searched_by_place_in_byte_order(spark, lines, tmp_path):
