@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +33,17 @@ TILE = 128
 
 def _sketches(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles``, ``node`` (identity of the shingle set; null if empty), ``sketch``."""
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "text_key": batch["text_key"],
-                "n_shingles": [len(s) for s in sets], "node": [set_id(s) if len(s) else None for s in sets],
-                "sketch": [s[:SKETCH].view(np.int64) for s in sets]})
-
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
+            sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
+            # ids stay in Arrow, which keeps large ones exact beside nulls
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
+                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "node": pa.array([set_id(s) if len(s) else None for s in sets], pa.binary()),
+                "sketch": pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))})
+
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         sketch, "doc_id long, text_key long, n_shingles long, node binary, sketch array<long>")
 
 

@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +37,30 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int
     and, if asked for, ``ids``, the piece's ids as little-endian 32-bit integers.
     """
     last = np.asarray([end], "<u4").tobytes()
+    names = ["piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = TokenIds(tokenizer)
         for batch in batches:
-            rows = []
-            for key, value in zip(batch["doc_id"], batch["text"]):
-                ids = ids_of(value) + last
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at:at + 4 * length]
-                    rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part), *[part] * with_ids))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
-            yield out.astype({"doc_id": "Int64"})
-
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), known_text(text).alias("text")).mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
+            row = 0
+            for found, counts in ids_of(batch.column("text")):
+                data, begin, owners, rows = found.tobytes(), 0, [], []
+                for n in counts.tolist():
+                    ids = data[begin:begin + 4 * n] + last
+                    begin += 4 * n
+                    for piece, at in enumerate(range(0, len(ids), 4 * length)):
+                        part = ids[at:at + 4 * length]
+                        owners.append(row)
+                        rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part), *[part] * with_ids))
+                    row += 1
+                # ids stay in Arrow, which keeps large ones exact beside nulls
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(owners)), *(
+                        pa.array(values, pa.int32() if name == "piece" else pa.binary() if name == "ids" else pa.int64())
+                        for name, values in zip(names, zip(*rows)))], ["doc_id", *names])
+
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), known_text(text).alias("text")).mapInArrow(cut, schema)
 
 
 def best_fit(lengths: Sequence[int], capacity: Sequence[float], weights: Sequence[float],
@@ -91,25 +100,28 @@ def best_fit(lengths: Sequence[int], capacity: Sequence[float], weights: Sequenc
 
 
 def pack(pieces: DataFrame, length: int = LENGTH, most_documents: int | None = None,
-         most_attention: float | None = None, weights: Sequence[float] = (1.0, 0.0, 0.0), rule: str = "norm",
+         most_attention: float | None = None, weights: Sequence[float] = (1.0, 1.0, 1.0), rule: str = "norm",
          block: int = BLOCK) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``length`` tokens.
 
-    Without the two limits, sequences are bound by tokens alone. A piece whose
+    Without the two limits, tokens alone bound a sequence, and the other two
+    still weigh in which one a piece joins. A piece whose
     own attention cost is over ``most_attention`` gets a sequence for itself
     that no other piece joins. Offsets of a sequence are gapless from 0.
     """
     capacity = (length, most_documents or length, most_attention or float(length) ** 2)
 
-    def pack_block(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
+    def pack_block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity, weights, rule)
-        return rows.assign(sequence_id=(rows["_block"].to_numpy() << 32) + sequence, offset=offset).drop(columns="_block")
+        block = rows["_block"][0].as_py() << 32
+        return rows.drop_columns("_block").append_column("sequence_id", pa.array(block + sequence)).append_column(
+            "offset", pa.array(offset))
 
     blocks = max(1, -(-pieces.count() // block))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (pieces.withColumn("_block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)))
-            .groupBy("_block").applyInPandas(pack_block, schema + ", sequence_id long, offset long"))
+            .groupBy("_block").applyInArrow(pack_block, schema + ", sequence_id long, offset long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, **limits) -> DataFrame:

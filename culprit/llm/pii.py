@@ -166,22 +166,22 @@ def find_personal_data(docs: DataFrame, model: SecretModel, text: str = "text",
     start, in code points with the end exclusive; ``base_sha256`` is the digest
     of that list without secrets. Null counts as empty.
     """
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for value in batch["text"]:
-                base, more = base_spans(value), model.spans(value)
-                listed = ",".join(f"{k}:{a}:{b}" for k, a, b in base)
-                kinds = Counter(k for k, _, _ in base)
-                rows.append((*(kinds[k] for k in BASE), hashlib.sha256(listed.encode()).hexdigest(),
-                             ",".join([*[listed] * bool(base), *(f"{k}:{a}:{b}" for k, a, b in more)])))
-            out = pd.DataFrame(rows, columns=[*(f"n_{k}" for k in BASE), "base_sha256", "spans"], dtype=object)
-            yield out.astype({f"n_{k}": "int64" for k in BASE}).assign(doc_id=batch["doc_id"].astype("Int64").to_numpy())
-
     counts = ", ".join(f"n_{k} long" for k in BASE)
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), known_text(text).alias("text")).mapInPandas(
-        find, f"{counts}, base_sha256 string, spans string, doc_id long").select(
-        "doc_id", *(f"n_{k}" for k in BASE), "base_sha256", "spans")
+
+    @F.pandas_udf(f"{counts}, base_sha256 string, spans string")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for value in texts:
+            base, more = base_spans(value), model.spans(value)
+            listed = ",".join(f"{k}:{a}:{b}" for k, a, b in base)
+            kinds = Counter(k for k, _, _ in base)
+            rows.append((*(kinds[k] for k in BASE), hashlib.sha256(listed.encode()).hexdigest(),
+                         ",".join([*[listed] * bool(base), *(f"{k}:{a}:{b}" for k, a, b in more)])))
+        out = pd.DataFrame(rows, columns=[*(f"n_{k}" for k in BASE), "base_sha256", "spans"], dtype=object)
+        return out.astype({f"n_{k}": "int64" for k in BASE})
+
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), find(known_text(text)).alias("_found")).select(
+        "doc_id", "_found.*")
 
 
 def masked(text: Column, model: SecretModel) -> Column:

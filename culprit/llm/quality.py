@@ -103,10 +103,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str =
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id`` and ``score``, the chance that the whole text is good, for every row; null counts as empty."""
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scores = model.scorer()
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": scores(batch["text"])})
+        for texts in batches:
+            yield pd.Series(scores(texts))
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), known_text(text).alias("text")).mapInPandas(
-        score, "doc_id long, score double")
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), score(known_text(text)).alias("score"))

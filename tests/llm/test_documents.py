@@ -7,10 +7,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from culprit.llm import mixing, near_texts, packing, pii, sharding
+from culprit.llm import mixing, near_texts, packing, pii, quality, sharding, tokens
 from culprit.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, source string, size string, shard string, _key string"
@@ -136,7 +138,6 @@ def test_packed_sequences_hold_every_token(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(docs, path, length=512, with_ids=True)
     rows = packing.pack(pieces, 512).collect()
-    from tokenizers import Tokenizer
     whole = Tokenizer.from_file(path)
     by_doc, by_sequence = defaultdict(dict), defaultdict(list)
     for r in rows:
@@ -188,3 +189,30 @@ def test_reliable_labelers_outweigh_the_others():
     patterns, of, times = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     chance = pii.estimate_reliability(patterns, times)[of.ravel()]
     assert ((chance > 0.5) == truth).mean() > 0.93
+
+
+def test_large_ids_stay_exact_beside_a_null_one(spark):
+    """Every operator gives back each id as it is, and no unrelated document is lost."""
+    draw = random.Random(8)
+    ids = [2 ** 60 + 1, 2 ** 60 + 2, 2 ** 60 + 3, 2 ** 53 + 1, None]
+    docs = spark.createDataFrame([(i, " ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(40))) for i in ids],
+                                 "doc_id long, text string").coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    want = sorted(map(str, ids))
+    for found in (near_texts.near_duplicates(docs), near_texts.without_near_duplicates(docs), packing.pack_documents(docs, path),
+                  pii.find_personal_data(docs, pii.fit_secrets(docs)),
+                  quality.score_quality(docs, quality.QualityModel(b"", b"", 0.0, 0.0))):
+        assert sorted(str(r.doc_id) for r in found.collect()) == want
+
+
+def test_ids_are_those_of_the_tokenizer(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    odd = ["a <|endoftext|> b x<|endoftext|>y <|EndOfText|>", None, "", "  ends \n", "don't I'M it's", "İx ẞ STRASSE ß\x1cfs ǅ", "À ÉÈ... Ö!",
+           "x\u0000y 🙂🙂 1234 ½", "á ́b", "long words " * 300]
+    for at_once in (50, 2 ** 21):
+        monkeypatch.setattr(tokens, "AT_ONCE", at_once)
+        found = []
+        for ids, counts in tokens.TokenIds(path)(pa.array(odd)):
+            found += [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+        assert found == [whole.encode(t or "", add_special_tokens=False).ids for t in odd]
