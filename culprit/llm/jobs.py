@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from culprit.llm import graph_search, mixing, near_texts, near_vectors, packing, pii, quality, sharding, toxicity, warc
+from culprit.llm import graph_search, mixing, near_texts, near_vectors, packing, pii, quality, sharding, token_files, toxicity, warc
 from culprit.llm.tables import stored
 from culprit.runtime import run_folder
 from culprit.sources.tables import table_path
@@ -47,6 +47,13 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
 
 
+def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as token files, and where each of them lies as read back from there."""
+    path = run_folder(spark, "token_files")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.document_index(spark, path)
+
+
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back from them."""
     path = run_folder(spark, "archive")
