@@ -348,25 +348,19 @@ def evaluate_chunks(spark, d):
 
 def evaluate_complements(spark, d):
     """Per failing prefix, its traced rows without each of min(4, s) chunks."""
-    t = _traced(spark, d)
-    folder = run_folder(spark, "evaluate_complements")
-    splits.with_position(t, ["prefix", "row_id"]).write.mode("overwrite").parquet(folder)
-    p = spark.read.parquet(folder)
-    starts = p.groupBy("prefix").agg(F.min("pos").alias("_s0"), F.count("*").alias("_size"))
-    rel = p.join(starts, "prefix").withColumn("_rel", F.col("pos") - F.col("_s0"))
-    n = F.least(F.lit(4), F.col("_size"))
-    ch = rel.withColumn("_n", n).withColumn("chunk", splits.equal_chunk(F.col("_rel"), F.col("_n"), F.col("_size")))
-    sizes = ch.groupBy("prefix", "chunk").agg(F.count("*").alias("_k"), F.first("_size").alias("_size"))
-    comp = (ch.withColumn("_c", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
-            .where(F.col("_c") != F.col("chunk"))
-            .select(F.col("prefix").alias("_case"), "_c", "prefix", "item"))
-    bad = (failure.FaultTokenTest(FAULT_TOKEN).failing(comp, ["_case", "_c"])
-           .select(F.col("_case").alias("prefix"), F.col("_c").alias("chunk"),
-                   F.lit(True).alias("failed")))
-    return (sizes.join(bad, ["prefix", "chunk"], "left")
-            .select("prefix", F.col("chunk").cast("int"),
-                    (F.col("_size") - F.col("_k")).cast("bigint").alias("n_rows"),
-                    F.coalesce("failed", F.lit(False)).alias("failed")))
+    p = splits.with_position(_traced(spark, d), ["prefix", "row_id"])
+    starts = p.groupBy("prefix").agg(F.min("pos").alias("_first"), F.count("*").alias("size"))
+    chunk = splits.equal_chunk(F.col("pos") - F.col("_first"), F.least(F.lit(4), F.col("size")), F.col("size"))
+    test = failure.FaultTokenTest(FAULT_TOKEN)
+    chunks = test.flags(p.join(starts, "prefix").withColumn("chunk", chunk), ["chunk", "size"])
+    n = F.least(F.lit(4), F.col("size"))
+
+    def start(c):  # first position of a chunk
+        return splits.idiv(c * F.col("size") + n - 1, n)
+
+    return test.with_and_without(chunks, ["prefix", "size"]).select(
+        "prefix", "chunk", (F.col("size") - start(F.col("chunk") + 1) + start(F.col("chunk"))).alias("n_rows"),
+        F.col("fails_without").alias("failed"))
 
 
 # -- minimisation ----------------------------------------------------------------

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from culprit.functions.tokens import (FAULT_TOKEN, REPLACEMENT_TOKEN, TRIGGER_TOKEN,
@@ -39,25 +39,25 @@ def group_profile(recs: DataFrame, keys: Sequence[str] = (), token: str | None =
     return per_item.groupBy(*g).agg(*aggs)
 
 
-def group_flags(recs: DataFrame, keys: Sequence[str] = (), token: str | None = None,
-                trigger: str | None = None) -> DataFrame:
-    """Per ``(keys, prefix)`` in one aggregate: smallest and largest item, and
-    whether ``token`` / ``trigger`` is an item. A group has two distinct items
-    exactly when its smallest and largest items differ, so no distinct count
-    (and no second shuffle) is needed to decide a test."""
-    aggs = [F.min("item").alias("min_item"), F.max("item").alias("max_item")]
-    if token is not None:
-        aggs.append(F.max((F.col("item") == F.lit(token)).cast("int")).alias("_tok"))
-    if trigger is not None:
-        aggs.append(F.max((F.col("item") == F.lit(trigger)).cast("int")).alias("_trg"))
-    return (recs.groupBy(*keys, "prefix").agg(*aggs)
-            .withColumn("n_items", F.when(F.col("min_item") < F.col("max_item"), 2).otherwise(1)))
+_OVER_ROWS = {"min": F.min, "max": F.max}
+_OF_TWO = {"min": F.least, "max": F.greatest}
+
+
+def with_item_count(flags: DataFrame) -> DataFrame:
+    """Add ``n_items``, 1 or 2 (for more as well), where the flags tell it."""
+    if "min_item" not in flags.columns:
+        return flags
+    return flags.withColumn("n_items", F.when(F.col("min_item") < F.col("max_item"), 2).otherwise(1))
 
 
 class GroupTest:
     """A failure test decided per prefix group; a key fails when any of its
     groups fails. ``group_fails`` reads ``n_items`` only as "one or at least
-    two", so it works on the exact profile and on the cheaper flags."""
+    two", so it works on the exact profile and on the cheaper flags.
+
+    ``measures`` names what decides a group: smallest and largest values, which
+    can be taken over parts of a group first and over the parts' values then. So
+    the verdicts of many row sets made of the same parts need the rows once."""
 
     def group_fails(self, profile: DataFrame) -> Column:
         raise NotImplementedError
@@ -65,8 +65,34 @@ class GroupTest:
     def profile(self, recs: DataFrame, keys: Sequence[str]) -> DataFrame:
         return group_profile(recs, keys)
 
+    def measures(self) -> dict[str, tuple[str, Column]]:
+        """A group has two distinct items exactly when its smallest and largest
+        items differ, so no distinct count (and no second shuffle) is needed."""
+        return {"min_item": ("min", F.col("item")), "max_item": ("max", F.col("item"))}
+
     def flags(self, recs: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return group_flags(recs, keys)
+        return with_item_count(recs.groupBy(*keys, "prefix").agg(
+            *(_OVER_ROWS[kind](c).alias(name) for name, (kind, c) in self.measures().items())))
+
+    def merged(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Flags of groups from the flags of their parts."""
+        return with_item_count(parts.groupBy(*keys, "prefix").agg(
+            *(_OVER_ROWS[kind](name).alias(name) for name, (kind, _) in self.measures().items())))
+
+    def with_and_without(self, chunks: DataFrame, case: Sequence[str], chunk: str = "chunk") -> DataFrame:
+        """Add to the flags of each chunk of a case whether it fails alone
+        (``fails``) and whether the case fails without it (``fails_without``).
+
+        A case holds rows of one prefix only. What is left without a chunk
+        follows from running values over the chunks before and after it."""
+        before, after = (Window.partitionBy(*case).orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
+                         for o in (F.col(chunk).asc(), F.col(chunk).desc()))
+        rest = chunks.select(*{*case, chunk, "prefix"}, *(
+            _OF_TWO[kind](_OVER_ROWS[kind](name).over(before), _OVER_ROWS[kind](name).over(after)).alias(name)
+            for name, (kind, _) in self.measures().items()), self.group_fails(chunks).alias("fails"))
+        rest = with_item_count(rest)
+        return rest.select(*case, chunk, F.coalesce("fails", F.lit(False)).alias("fails"),
+                           F.coalesce(self.group_fails(rest), F.lit(False)).alias("fails_without"))
 
     def failing_groups(self, recs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         p = self.flags(recs, keys)
@@ -95,8 +121,8 @@ class FaultTokenTest(GroupTest):
     def profile(self, recs, keys):
         return group_profile(recs, keys, token=self.token)
 
-    def flags(self, recs, keys):
-        return group_flags(recs, keys, token=self.token)
+    def measures(self):
+        return super().measures() | {"_tok": ("max", (F.col("item") == F.lit(self.token)).cast("int"))}
 
     def n_faulty(self, p: DataFrame) -> Column:
         m = p["n_items"]
@@ -136,14 +162,12 @@ class DifferentialTest(GroupTest):
     def profile(self, recs, keys):
         return group_profile(recs, keys, trigger=self.trigger)
 
-    def flags(self, recs, keys):
+    def measures(self):
         # Two boolean aggregates: the trigger is an item, and a smaller item
         # exists (which makes two distinct items). Fixed-width buffers keep
         # this a hash aggregate.
         t = F.lit(self.trigger)
-        return (recs.groupBy(*keys, "prefix")
-                .agg(F.max((F.col("item") == t).cast("int")).alias("_trg"),
-                     F.max((F.col("item") < t).cast("int")).alias("_below")))
+        return {"_trg": ("max", (F.col("item") == t).cast("int")), "_below": ("max", (F.col("item") < t).cast("int"))}
 
     def group_fails(self, p):
         if self.trigger == self.replacement:

@@ -49,13 +49,14 @@ the causes of an uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,6 +78,8 @@ LOOKAHEAD = 3
 # in one query.
 COMBINE_ROWS = 2_000_000
 
+# Chunks of a case, over all its cuts, that are tested ahead in a search with many groups.
+CHUNKS_AHEAD = 64
 # Positions that share a bucket when rows meet the trials of many groups.
 GROUP_BUCKET = 32
 
@@ -200,7 +203,7 @@ class WeightedSplit(Splitter):
 
 
 class RandomSplit(Splitter):
-    """Seeded pseudo-random chunks: ``u(seed:split:n:row_id) mod n``. Once n
+    """Seeded pseudo-random chunks: ``u(seed:split:n:size:row_id) mod n``. Once n
     reaches the case size, chunks are single rows, so the search still ends
     on a 1-minimal cause."""
 
@@ -210,7 +213,8 @@ class RandomSplit(Splitter):
         self.seed = str(seed)
 
     def chunk(self, rel, row_id, n, size):
-        key = F.concat(n.cast("string"), F.lit(":"), row_id.cast("string"))
+        # the case's size is part of the key: a chunk that is cut again falls apart in another way
+        key = F.concat_ws(":", n.cast("string"), size.cast("string"), row_id.cast("string"))
         return F.when(n >= size, rel.cast("int")).otherwise(
             random_chunk(key, n, f"{self.seed}:split"))
 
@@ -836,138 +840,277 @@ class MembershipMinimizer(Minimizer):
         return rows
 
 
+_CASE = pa.struct([
+    ("case_id", pa.int64()), ("parent_id", pa.int64()), ("round", pa.int32()), ("n", pa.int32()), ("off", pa.int32()),
+    ("size", pa.int64()), ("ranges", pa.list_(pa.list_(pa.int64()))), ("open", pa.bool_()), ("confirmed", pa.bool_()), ("apart", pa.bool_())])
+_TRIAL = pa.struct([
+    ("case_id", pa.int64()), ("parent_case_id", pa.int64()), ("round", pa.int32()), ("kind", pa.string()), ("chunks", pa.int32()),
+    ("chunk_index", pa.int32()), ("case_rows", pa.int64()), ("trial_rows", pa.int64()), ("failed", pa.bool_())])
+_STEPS = pa.schema([("cases", pa.list_(_CASE)), ("trials", pa.list_(_TRIAL))])
+_CASES_DDL = ("array<struct<case_id: long, parent_id: long, round: int, n: int, off: int, size: long, ranges: array<array<long>>, "
+              "open: boolean, confirmed: boolean, apart: boolean>>")
+_STEPS_DDL = (f"cases {_CASES_DDL}, trials array<struct<case_id: long, parent_case_id: long, round: int, kind: string, "
+              "chunks: int, chunk_index: int, case_rows: long, trial_rows: long, failed: boolean>>")
+
+
+@dataclass(frozen=True)
+class GroupRules:
+    """The rules of the search for one case, as far as known verdicts reach.
+
+    ``without`` says whether complements are known for every cut of a case, or
+    for its own one only.
+    """
+    splitter: Splitter
+    first: bool
+    min_size: int
+    without: bool
+    last_round: int | None
+
+    def cuts(self, case: dict) -> list[int]:
+        """Numbers of chunks into which a case is cut for its tests: its own, and those that it may come to next."""
+        cuts = [*[1] * (not case["confirmed"]), case["n"]]
+        while cuts[-1] < case["size"] and sum(cuts) + 2 * cuts[-1] <= CHUNKS_AHEAD:
+            cuts.append(min(2 * cuts[-1], case["size"]))
+        return cuts
+
+    def chunks(self, case: dict) -> list[list[tuple[int, int]]]:
+        return [self.splitter.bounds(case["size"], n) for n in self.cuts(case)]
+
+    def parts(self, case: dict):
+        """The case in parts that no cut divides: their ranges, and the chunk of each cut that holds them."""
+        bounds, ranges = self.chunks(case), normalize(case["ranges"])
+        ends = sorted({hi for cut in bounds for lo, hi in cut if hi > lo})
+        at = [0] * len(bounds)
+        for lo, hi in zip([0, *ends], ends):
+            for i, cut in enumerate(bounds):
+                while cut[at[i]][1] <= lo:
+                    at[i] += 1
+            yield {"case_id": case["case_id"], "ranges": slice_ranges(ranges, lo, hi), "chunks": list(at)}
+
+    def trials(self, case: dict):
+        """Every row set to test, for tests that must see its rows."""
+        ranges = normalize(case["ranges"])
+        for cut, bounds in enumerate(self.chunks(case)):
+            for c, (lo, hi) in enumerate(bounds):
+                keys = {"case_id": case["case_id"], "cut": cut, "chunk": c}
+                if hi > lo:
+                    yield keys | {"ranges": slice_ranges(ranges, lo, hi), "left_out": False}
+                    if self._has_complement(case, cut, len(bounds)) and hi - lo < case["size"]:
+                        yield keys | {"ranges": minus_ranges(ranges, lo, hi), "left_out": True}
+
+    def _has_complement(self, case: dict, cut: int, n: int) -> bool:
+        return n > 2 and (self.without or cut == int(not case["confirmed"]))
+
+    def advance(self, row: dict, verdicts: list[dict]) -> dict:
+        """Apply the rules to a case and to what comes of it, until they need another verdict."""
+        ranges, known = normalize(row["ranges"]), {}
+        failing = {(v["cut"], v["chunk"], v["left_out"]) for v in verdicts}
+        for cut, bounds in enumerate(self.chunks(row)):
+            for c, (lo, hi) in enumerate(bounds):
+                if hi > lo:
+                    known[slice_ranges(ranges, lo, hi)] = (cut, c, False) in failing
+                    if self._has_complement(row, cut, len(bounds)):
+                        known[minus_ranges(ranges, lo, hi)] = (cut, c, True) in failing
+        cases, log = [], []
+
+        def keep(case: Case, is_open: bool, apart: bool):
+            cases.append({"case_id": case.case_id, "parent_id": case.parent_id, "round": case.home, "n": case.n, "off": case.off, "size": case.size,
+                          "ranges": case.ranges, "open": is_open, "confirmed": True, "apart": apart})
+
+        def read(case: Case, trials: list[Trial], number: int) -> list[Trial]:
+            found = []
+            for t in trials:
+                t.failed = known[t.ranges]
+                log.append({"case_id": case.case_id, "parent_case_id": case.parent_id, "round": number, "kind": t.kind,
+                            "chunks": None if t.kind == "confirm" else case.n, "chunk_index": t.c, "case_rows": case.size,
+                            "trial_rows": t.size, "failed": t.failed})
+                if t.failed:
+                    found.append(t)
+                    if self.first:
+                        break
+            return found
+
+        start = Case(row["case_id"], row["parent_id"], row["n"], row["off"], row["size"], ranges, row["round"])
+        todo = [(start, row["apart"])]
+        if not row["confirmed"] and not read(start, [Trial(start, "confirm", None, start.size, ranges=ranges)], 0):
+            todo = []
+        while todo:
+            case, apart = todo.pop()
+            if case.size <= self.min_size:
+                keep(case, False, apart)
+                continue
+            chunks, comps = range_trials(self.splitter, case)
+            some = any(known.get(t.ranges) for t in chunks)
+            if (any(t.ranges not in known for t in [*chunks, *([] if some else comps)]) or case is not start and not apart
+                    or self.last_round is not None and case.home >= self.last_round):
+                keep(case, True, apart)
+                continue
+            number = case.home + 1
+
+            def after(ranges: Ranges, n: int, off: int, size: int) -> Case:
+                return Case(case_number(ranges, n), case.case_id, n, off, size, ranges, number)
+
+            hits = read(case, chunks, number)
+            todo += [(after(t.ranges, 2, 0, t.size), apart) for t in hits]
+            if hits:
+                continue
+            hits = read(case, comps, number)
+            todo += [(after(t.ranges, max(case.n - 1, 2), t.c if self.first else 0, t.size), self.first) for t in hits]
+            if hits:
+                continue
+            if case.n < case.size:
+                todo.append((after(case.ranges, min(2 * case.n, case.size), case.off, case.size), apart))
+            else:  # no smaller row set fails
+                keep(after(case.ranges, 0, 0, case.size), False, apart)
+        return {"cases": cases, "trials": log}
+
+
+def case_number(ranges: Ranges, n: int) -> int:
+    """The id of a row set cut into ``n`` chunks: the same wherever it comes up."""
+    return int.from_bytes(hashlib.blake2b(repr((ranges, n)).encode(), digest_size=8).digest(), "big") >> 1
+
+
 class GroupMinimizer(Minimizer):
-    """The same search from one case per group, with cases and verdicts in tables.
-
-    ``cases`` has a table per round, of open cases and causes; ``verdicts`` has
-    the trials of each round. A row set that two rounds need is tested twice."""
-
-    def _cases(self, rounds: Sequence[int]) -> DataFrame:
-        paths = [f"{self.folder}/cases/{r:06d}/rows" for r in rounds]
-        return self.spark.read.parquet(*paths).withColumn("case_id", F.col("pos") + F.col("base")).drop("pos", "base")
-
-    def _write_cases(self, state: SearchState, cases: DataFrame) -> int:
-        """Number and write the cases after a round; returns how many are open."""
-        write_positioned(cases.withColumn("base", F.lit(state.next_id).cast("long")), ["parent_id", "place"],
-                         f"{self.folder}/cases/{state.round:06d}")
-        return self._count_open(state)
-
-    def _count_open(self, state: SearchState) -> int:
-        n, still_open = self._cases([state.round]).agg(F.count("*"), F.count_if("open")).first()
-        state.next_id += n
-        return still_open
-
-    def _rows_of(self, trials: DataFrame) -> DataFrame:
-        """The rows of each trial with its ``_case`` and ``_place``."""
-        spans = (trials.select(F.col("case_id").alias("_case"), F.col("place").alias("_place"), F.explode("ranges").alias("_r"))
-                 .select("_case", "_place", F.col("_r")[0].alias("_lo"), F.col("_r")[1].alias("_hi"))
+    """The same search from one case per group, with cases and trials in tables.
+
+    Groups share no rows, so the rules can run where a case lies. A stage is one
+    job: it tests the chunks and complements of every open case, for its own cut
+    and for finer ones that it may come to, and then each case goes through as
+    many rounds as these verdicts allow. Halving a group of a million rows takes
+    four stages instead of twenty rounds. The driver reads three counts a stage.
+
+    If a test decides by ``measures`` and each group has one prefix, rows are
+    read once a stage and never copied: the smallest parts of a case are measured,
+    and the verdict of any chunk or complement follows from them. For other tests
+    rows are repeated for each row set that they are in.
+
+    Row sets of one group overlap only after a complement failed; such cases go
+    one round a stage, and those met before are dropped."""
+
+    def _rules(self) -> GroupRules:
+        return GroupRules(self.splitter, self.strategy == "first", self.min_size, self._measured, self.stop_after)
+
+    @property
+    def _measured(self) -> bool:
+        return hasattr(self.test, "measures") and "prefix" in self.by
+
+    def _steps(self, stage: int) -> DataFrame:
+        return self.spark.read.schema(_STEPS_DDL).parquet(f"{self.folder}/stages/{stage:06d}")
+
+    def _cases(self, state: SearchState, stage: int) -> DataFrame:
+        """The cases after a stage, each once."""
+        if state.trials[stage]["overlap"]:
+            return self.spark.read.parquet(f"{self.folder}/distinct/{stage:06d}")
+        return self._steps(stage).select(F.inline("cases"))
+
+    def _rows_of(self, sets: DataFrame, few: bool = False) -> DataFrame:
+        """The rows of each row set, with the set's columns but ``ranges``. Of ``few``, all are sent to every task."""
+        spans = (sets.withColumn("_r", F.explode("ranges")).withColumn("_lo", F.col("_r")[0]).withColumn("_hi", F.col("_r")[1])
                  .withColumn("_bucket", F.explode(F.sequence(idiv(F.col("_lo"), GROUP_BUCKET), idiv(F.col("_hi") - 1, GROUP_BUCKET)))))
-        return (self.rows.withColumn("_bucket", idiv(F.col("pos"), GROUP_BUCKET)).join(spans, "_bucket")
+        spans = spans.drop("ranges", "_r")
+        return (self.rows.withColumn("_bucket", idiv(F.col("pos"), GROUP_BUCKET)).join(F.broadcast(spans) if few else spans, "_bucket")
                 .where((F.col("pos") >= F.col("_lo")) & (F.col("pos") < F.col("_hi"))).drop("_bucket", "_lo", "_hi"))
 
-    def _judge(self, state: SearchState, kind: str, trials: DataFrame) -> DataFrame:
-        """Test row sets and write them with their verdicts."""
-        t0, path = time.perf_counter(), f"{self.folder}/verdicts/{state.round:06d}/{kind}"
-        trials.write.mode("overwrite").parquet(f"{path}/trials")
-        trials = self.spark.read.parquet(f"{path}/trials")
-        failing = (self.test.failing(self._rows_of(trials).drop(*self.hidden), ["_case", "_place"])
-                   .select(F.col("_case").alias("case_id"), F.col("_place").alias("place"), F.lit(True).alias("failed")).distinct())
-        (trials.join(failing, ["case_id", "place"], "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
-         .write.mode("overwrite").parquet(f"{path}/judged"))
-        judged = self.spark.read.parquet(f"{path}/judged")
-        state.trials.append({"round": state.round, "kind": kind,
-                             "elapsed_us": int((time.perf_counter() - t0) * 1e6 / max(judged.count(), 1))})
-        return judged
-
-    def _cut(self, cases: DataFrame, kind: str) -> DataFrame:
-        """The chunks or complements of every case, in the order in which the rules read them."""
-        splitter = self.splitter
-
-        def cut(batches):
+    def _failing_sets(self, cases: DataFrame, few: bool) -> DataFrame:
+        """``case_id``, ``cut``, ``chunk`` and ``left_out`` of each chunk, or case without it, that fails."""
+        rules = self._rules()
+        columns = [("case_id", pa.int64()), ("ranges", pa.list_(pa.list_(pa.int64())))]
+        if self._measured:
+            make, ddl = rules.parts, "case_id long, ranges array<array<long>>, chunks array<int>"
+            columns.append(("chunks", pa.list_(pa.int32())))
+        else:
+            make, ddl = rules.trials, "case_id long, ranges array<array<long>>, cut int, chunk int, left_out boolean"
+            columns += [("cut", pa.int32()), ("chunk", pa.int32()), ("left_out", pa.bool_())]
+        schema = pa.schema(columns)
+
+        def sets(batches):
+            for batch in batches:
+                for case in batch.to_pylist():
+                    yield pa.RecordBatch.from_pylist(list(make(case)), schema=schema)
+
+        rows = self._rows_of(cases.mapInArrow(sets, ddl), few)
+        keys = ["case_id", "cut", "chunk"]
+        if not self._measured:
+            return self.test.failing(rows.drop(*self.hidden), [*keys, "left_out"]).select(*keys, "left_out")
+        # a case has few parts, so what follows is dealt by case and needs no other shuffle
+        parts = self.test.flags(rows.select("case_id", "chunks", "prefix", "item"), ["case_id", "chunks"]).repartition("case_id")
+        chunks = self.test.merged(parts.select("*", F.posexplode("chunks").alias("cut", "chunk")), keys)
+        return self.test.with_and_without(chunks, ["case_id", "cut"]).select(*keys, F.explode(F.filter(F.array(
+            F.when(F.col("fails"), F.lit(False)), F.when(F.col("fails_without"), F.lit(True))), lambda x: x.isNotNull())).alias("left_out"))
+
+    def _stage(self, state: SearchState) -> int:
+        """Take all open cases further; returns how many are open then."""
+        t0, rules = time.perf_counter(), self._rules()
+        cases = self._cases(state, state.round - 1).where("open")
+        verdicts = self._failing_sets(cases, state.tests <= BROADCAST_TRIAL_ROWS).groupBy("case_id").agg(F.collect_list(F.struct("cut", "chunk", "left_out")).alias("verdicts"))
+
+        def advance(batches):
             for batch in batches:
-                for r in batch.itertuples():
-                    ranges = tuple((int(lo), int(hi)) for lo, hi in r.ranges)
-                    case = Case(r.case_id, None, r.n, r.off, r.size, ranges)
-                    trials = range_trials(splitter, case)[kind == "complement"]
-                    if trials:
-                        yield pd.DataFrame({
-                            "case_id": r.case_id, "place": range(len(trials)), "c": [t.c for t in trials], "rows": [t.size for t in trials],
-                            "ranges": [[list(x) for x in t.ranges] for t in trials]})
-
-        cut_rows = cases.select("case_id", "n", "off", "size", "ranges").mapInPandas(
-            cut, "case_id long, place int, c int, rows long, ranges array<array<long>>")
-        return cut_rows.join(cases.select("case_id", "parent_id", "n", "size"), "case_id")
-
-    def _start(self, state: SearchState, n: int) -> int:
+                yield pa.RecordBatch.from_pylist([rules.advance(row, row["verdicts"] or []) for row in batch.to_pylist()], schema=_STEPS)
+
+        (cases.join(verdicts, "case_id", "left").mapInArrow(advance, _STEPS_DDL)
+         .write.mode("overwrite").parquet(f"{self.folder}/stages/{state.round:06d}"))
+        is_open = F.filter("cases", lambda c: c["open"])
+        still_open, overlap, trials, rows = self._steps(state.round).agg(
+            F.sum(F.size(is_open)), F.sum(F.size(F.filter("cases", lambda c: ~c["apart"]))), F.sum(F.size("trials")),
+            F.sum(F.aggregate(is_open, F.lit(0).cast("long"), lambda total, c: total + c["size"]))).first()
+        state.tests = self._spans(still_open or 0, rows or 0)
+        state.trials.append({"overlap": bool(overlap), "elapsed_us": int((time.perf_counter() - t0) * 1e6 / max(trials or 0, 1))})
+        return self._drop_met_before(state) if overlap else still_open or 0
+
+    def _spans(self, cases: int, rows: int) -> int:
+        """Bound on the rows that join the row sets of so many open cases with their buckets of rows."""
+        if not self._measured:  # complements repeat them up to a chunk's number of times
+            return cases * rows
+        return 2 * cases * CHUNKS_AHEAD + 2 * rows // GROUP_BUCKET
+
+    def _drop_met_before(self, state: SearchState) -> int:
+        found = self._steps(state.round).select(F.inline("cases"))
+        once = found.groupBy("case_id").agg(F.min(F.struct(*(c for c in found.columns if c != "case_id"))).alias("_c")).select("case_id", "_c.*")
+        for earlier in range(state.round):
+            if state.trials[earlier]["overlap"]:
+                # a case that waits in a stopped search stays in its round and isn't met again
+                before = self._cases(state, earlier).select(F.col("case_id").alias("_id"), F.col("round").alias("_round"))
+                once = once.join(before, (F.col("case_id") == F.col("_id")) & (F.col("round") > F.col("_round")), "left_anti")
+        once.write.mode("overwrite").parquet(f"{self.folder}/distinct/{state.round:06d}")
+        return self._cases(state, state.round).where("open").count()
+
+    def _start(self, state: SearchState, n: int) -> None:
         groups = self.rows.groupBy(*self.by).agg(F.min("pos").alias("lo"), (F.max("pos") + 1).alias("hi"))
-        whole = groups.select(
-            (F.col("lo") + 1).alias("case_id"), F.lit(0).alias("place"), F.lit(None).cast("int").alias("c"),
-            (F.col("hi") - F.col("lo")).alias("rows"), F.array(F.array("lo", "hi")).alias("ranges"),
-            F.lit(None).cast("long").alias("parent_id"), F.lit(2).alias("n"), (F.col("hi") - F.col("lo")).alias("size"))
-        state.next_id = n + 1  # a group is known by the place of its first row
-        failing = self._judge(state, "confirm", whole).where("failed")
-        failing.select(
-            F.col("case_id").alias("pos"), F.lit(0).cast("long").alias("base"), "parent_id", "place", "n", F.lit(0).alias("off"), "size", "ranges",
-            (F.col("size") > self.min_size).alias("open")).write.mode("overwrite").parquet(f"{self.folder}/cases/{state.round:06d}/rows")
-        return self._count_open(state)
-
-    def _round(self, state: SearchState) -> int:
-        first = self.strategy == "first"
-        cases = self._cases([state.round - 1]).where("open")
-        chunks = self._judge(state, "chunk", self._cut(cases, "chunk")).where("failed").withColumn("kind", F.lit("chunk"))
-        whole = cases.join(chunks, "case_id", "left_anti")
-        comps = self._judge(state, "complement", self._cut(whole, "complement")).where("failed").withColumn("kind", F.lit("complement"))
-        hits = chunks.unionByName(comps)
-        if first:
-            hits = hits.join(hits.groupBy("case_id").agg(F.min("place").alias("place")), ["case_id", "place"])
-        is_chunk = F.col("kind") == "chunk"
-        found = hits.select(
-            F.col("case_id").alias("parent_id"), "place", F.when(is_chunk, 2).otherwise(F.greatest(F.col("n") - 1, F.lit(2))).alias("n"),
-            F.when(is_chunk | F.lit(not first), 0).otherwise(F.col("c")).alias("off"), F.col("rows").alias("size"), "ranges",
-            (F.col("rows") > self.min_size).alias("open"))
-        finer = F.col("n") < F.col("size")  # else no smaller row set fails, and the case is a cause
-        kept = whole.join(comps, "case_id", "left_anti").select(
-            F.col("case_id").alias("parent_id"), F.lit(0).alias("place"),
-            F.when(finer, F.least(2 * F.col("n"), F.col("size"))).otherwise(0).cast("int").alias("n"), "off", "size", "ranges", finer.alias("open"))
-        after = found.unionByName(kept)
-        if not first:
-            after = (after.groupBy("ranges", "n").agg(F.min(F.struct("parent_id", "place", "off", "size", "open")).alias("_c"))
-                     .select("ranges", "n", "_c.*").join(self._cases(range(state.round)), ["ranges", "n"], "left_anti"))
-        return self._write_cases(state, after)
+        whole = F.struct(
+            F.col("lo").alias("case_id"), F.lit(None).cast("long").alias("parent_id"), F.lit(0).alias("round"), F.lit(2).alias("n"),
+            F.lit(0).alias("off"), (F.col("hi") - F.col("lo")).alias("size"), F.array(F.array("lo", "hi")).alias("ranges"),
+            F.lit(True).alias("open"), F.lit(False).alias("confirmed"), F.lit(True).alias("apart"))
+        groups.select(F.array(whole).cast(_CASES_DDL).alias("cases")).write.mode("overwrite").parquet(f"{self.folder}/stages/{0:06d}")
+        state.trials.append({"overlap": False, "elapsed_us": 0})
+        state.tests = self._spans(n, n)
 
     def run(self) -> "SearchResult":
         state = self._load()
         n = self._materialize_rows(state is not None)
         if state is None:
             state = SearchState()
-            state.done = not n or not self._start(state, n)
-            self._save(state)
+            self._start(state, n)
+            state.done = not n
         while not state.done:
-            if self.stop_after is not None and state.round >= self.stop_after:
-                raise SearchStopped(f"stopped after round {state.round}; state in {self.folder}")
             state.round += 1
-            state.done = not self._round(state)
+            state.done = not self._stage(state)
             self._save(state)
+            if not state.done and self.stop_after is not None:
+                # cases go no further than this round, and overlapping ones one round a stage
+                if not self._cases(state, state.round).where(F.col("open") & (F.col("round") < self.stop_after)).count():
+                    raise SearchStopped(f"stopped after round {self.stop_after}; state in {self.folder}")
         return GroupResult(self, state)
 
     def found_rows(self, state: SearchState) -> DataFrame:
         """Rows of each cause with ``_trial``, the cause's case."""
-        causes = self._cases(range(state.round + 1)).where("not open").withColumn("place", F.lit(0))
-        return self._rows_of(causes).drop("_place").withColumnRenamed("_case", "_trial")
+        causes = reduce(DataFrame.unionByName, (self._cases(state, s).where("not open") for s in range(state.round + 1)))
+        return self._rows_of(causes.select(F.col("case_id").alias("_trial"), "ranges"))
 
     def trial_log(self, state: SearchState) -> DataFrame:
-        """The trials that the rules read: of one case and kind, those up to the first failing one if only that is followed."""
-        parts = []
-        for t in state.trials:
-            judged = self.spark.read.parquet(f"{self.folder}/verdicts/{t['round']:06d}/{t['kind']}/judged")
-            if self.strategy == "first":
-                ends = judged.where("failed").groupBy("case_id").agg(F.min("place").alias("_end"))
-                judged = judged.join(ends, "case_id", "left").where("_end is null or place <= _end")
-            parts.append(judged.select(
-                "case_id", F.col("parent_id").alias("parent_case_id"), F.lit(t["round"]).alias("round"), F.lit(t["kind"]).alias("kind"),
-                F.lit(None).cast("int").alias("chunks") if t["kind"] == "confirm" else F.col("n").alias("chunks"),
-                F.col("c").alias("chunk_index"), F.col("size").alias("case_rows"), F.col("rows").alias("trial_rows"),
-                "failed", F.lit(t["elapsed_us"]).cast("long").alias("elapsed_us")))
+        """The trials that the rules read, whatever else was tested with them."""
+        parts = [self._steps(stage).select(F.inline("trials"), F.lit(t["elapsed_us"]).cast("long").alias("elapsed_us"))
+                 for stage, t in enumerate(state.trials)]
         return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], TRIAL_LOG_SCHEMA)
 
 
