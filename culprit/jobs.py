@@ -128,7 +128,7 @@ def candidates_incremental_upsert(spark, d):
 # -- faults, marks, the planted bug -----------------------------------------
 
 def filter_faulty_outputs(spark, d):
-    return faults.filter_faulty_outputs(C.generate_candidates(_traced(spark, d)), FAULT_TOKEN)
+    return faults.faulty_candidates(_recs(spark, d), FAULT_TOKEN)
 
 
 def mark_outputs(spark, d):

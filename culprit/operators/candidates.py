@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from culprit.functions.tokens import is_record, item_of, prefix_of, strip_cr
+from culprit.operators.splits import with_position
 
 # Groups with more distinct items than this are expanded by the bucketed
 # self-join instead of in one task.
@@ -181,18 +182,16 @@ def generate_candidates(recs: DataFrame, keys: Sequence[str] = (),
 def expand_pairs(recs: DataFrame, keys: Sequence[str] = (),
                  hot_items: int = HOT_ITEMS) -> DataFrame:
     """Every pair of positions ``pos_a < pos_b`` of each group's sorted
-    distinct items. The position of an item is the number of pairs in which
-    it is the larger item, so ranks come from a parallel count rather than
-    from sorting a whole group in one task."""
+    distinct items. The items are sorted over all tasks, and a position is how
+    far an item is from its group's first, so no task sorts a whole group. The
+    positions travel with the items into the pairs, which are never joined again."""
     g = _g(keys)
-    pairs = generate_candidates(recs, keys, hot_items)
-    ranks = (pairs.groupBy(*g, F.col("item_b").alias("item"))
-             .agg(F.count("*").cast("int").alias("_r")))
-    ra = ranks.withColumnRenamed("item", "item_a").withColumnRenamed("_r", "pos_a")
-    rb = ranks.withColumnRenamed("item", "item_b").withColumnRenamed("_r", "pos_b")
-    return (join_on(join_on(pairs, ra, [*g, "item_a"], "left"), rb, [*g, "item_b"])
-            .select(*g, F.coalesce("pos_a", F.lit(0)).alias("pos_a"), "pos_b",
-                    "item_a", "item_b"))
+    items = with_position(distinct_items(recs, keys), [*g, "item"], "_at")
+    ranked = join_on(items, items.groupBy(*g).agg(F.min("_at").alias("_first")), g).select(
+        *g, F.struct((F.col("_at") - F.col("_first")).cast("int").alias("pos"), "item").alias("item"))
+    return _pairs(_bucketed(ranked, keys, hot_items), keys).select(
+        *g, F.col("item_a.pos").alias("pos_a"), F.col("item_b.pos").alias("pos_b"),
+        F.col("item_a.item").alias("item_a"), F.col("item_b.item").alias("item_b"))
 
 
 def next_records(cands: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

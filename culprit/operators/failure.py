@@ -80,19 +80,35 @@ class GroupTest:
             *(_OVER_ROWS[kind](name).alias(name) for name, (kind, _) in self.measures().items())))
 
     def with_and_without(self, chunks: DataFrame, case: Sequence[str], chunk: str = "chunk") -> DataFrame:
-        """Add to the flags of each chunk of a case whether it fails alone
-        (``fails``) and whether the case fails without it (``fails_without``).
-
-        A case holds rows of one prefix only. What is left without a chunk
-        follows from running values over the chunks before and after it."""
-        before, after = (Window.partitionBy(*case).orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
-                         for o in (F.col(chunk).asc(), F.col(chunk).desc()))
-        rest = chunks.select(*{*case, chunk, "prefix"}, *(
-            _OF_TWO[kind](_OVER_ROWS[kind](name).over(before), _OVER_ROWS[kind](name).over(after)).alias(name)
-            for name, (kind, _) in self.measures().items()), self.group_fails(chunks).alias("fails"))
-        rest = with_item_count(rest)
-        return rest.select(*case, chunk, F.coalesce("fails", F.lit(False)).alias("fails"),
-                           F.coalesce(self.group_fails(rest), F.lit(False)).alias("fails_without"))
+        """From the flags of each chunk's groups: whether the chunk fails alone
+        (``fails``), and whether its case fails without it (``fails_without``).
+
+        What a group is without a chunk follows from running values over its
+        chunks before and after, and a group that the chunk doesn't touch stays
+        as it is in the whole case. So no row is repeated for a complement, and
+        each window spans one group's chunks."""
+        group = list(dict.fromkeys([*case, "prefix"]))
+        measures = {name: kind for name, (kind, _) in self.measures().items()}
+        up, down = (Window.partitionBy(*group).orderBy(o) for o in (F.col(chunk).asc(), F.col(chunk).desc()))
+        before, after = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (up, down))
+        rest = with_item_count(chunks.select(
+            *group, chunk, self.group_fails(chunks).alias("_alone"), (F.row_number().over(up) == 1).alias("_first"),
+            *(F.col(name).alias(f"_own{name}") for name in measures),
+            *(_OF_TWO[kind](_OVER_ROWS[kind](name).over(before), _OVER_ROWS[kind](name).over(after)).alias(name)
+              for name, kind in measures.items())))
+        whole = with_item_count(rest.select(*group, chunk, "_alone", "_first", self.group_fails(rest).alias("_rest"), *(
+            _OF_TWO[kind](f"_own{name}", name).alias(name) for name, kind in measures.items())))
+
+        def count(condition: Column) -> Column:
+            return F.sum(F.coalesce(condition, F.lit(False)).cast("long"))
+
+        fails = self.group_fails(whole)
+        per_chunk = whole.groupBy(*case, chunk).agg(
+            count(F.col("_alone")).alias("_alone"), count(F.col("_rest")).alias("_rest"), count(fails).alias("_touched"),
+            count(fails & F.col("_first")).alias("_begun"))
+        untouched = F.sum("_begun").over(Window.partitionBy(*case)) - F.col("_touched")
+        return per_chunk.select(*case, chunk, (F.col("_alone") > 0).alias("fails"),
+                                ((F.col("_rest") > 0) | (untouched > 0)).alias("fails_without"))
 
     def failing_groups(self, recs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         p = self.flags(recs, keys)

@@ -32,9 +32,9 @@ trial. When a round's trials hold many rows, chunks are tested first and the
 complements only of cases with no failing chunk; small rounds test both in
 one query, which halves the number of jobs.
 
-A search that starts one case per group keeps cases and verdicts as tables in
-the run folder (``GroupMinimizer``), since failing groups grow with the input.
-A round is then a few joins, and the driver reads only how many cases are open.
+A search that starts one case per group keeps cases and trials as tables in
+the run folder (``GroupMinimizer``), since failing groups grow with the input,
+and the driver reads only how many cases are open.
 
 Splitters that do not cut ranges (random, round-robin, user-defined) keep each
 open case's rows in a table ``(case_id, rel, ...)``, rewritten each round
@@ -971,20 +971,20 @@ def case_number(ranges: Ranges, n: int) -> int:
 
 
 class GroupMinimizer(Minimizer):
-    """The same search from one case per group, with cases and trials in tables.
+    """The same search with cases and trials in tables, from one case per group or from one for all rows.
 
-    Groups share no rows, so the rules can run where a case lies. A stage is one
+    Cases that share no rows don't depend on each other, so the rules can run where a case lies. A stage is one
     job: it tests the chunks and complements of every open case, for its own cut
     and for finer ones that it may come to, and then each case goes through as
     many rounds as these verdicts allow. Halving a group of a million rows takes
     four stages instead of twenty rounds. The driver reads three counts a stage.
 
-    If a test decides by ``measures`` and each group has one prefix, rows are
-    read once a stage and never copied: the smallest parts of a case are measured,
-    and the verdict of any chunk or complement follows from them. For other tests
-    rows are repeated for each row set that they are in.
+    If a test decides by ``measures``, rows are read once a stage and never
+    copied: the smallest parts of a case are measured, and the verdict of any chunk
+    or complement follows from them. For other tests rows are repeated for each
+    row set that they are in.
 
-    Row sets of one group overlap only after a complement failed; such cases go
+    Cases overlap only after a complement failed; such cases go
     one round a stage, and those met before are dropped."""
 
     def _rules(self) -> GroupRules:
@@ -992,7 +992,7 @@ class GroupMinimizer(Minimizer):
 
     @property
     def _measured(self) -> bool:
-        return hasattr(self.test, "measures") and "prefix" in self.by
+        return hasattr(self.test, "measures")
 
     def _steps(self, stage: int) -> DataFrame:
         return self.spark.read.schema(_STEPS_DDL).parquet(f"{self.folder}/stages/{stage:06d}")
@@ -1032,8 +1032,9 @@ class GroupMinimizer(Minimizer):
         keys = ["case_id", "cut", "chunk"]
         if not self._measured:
             return self.test.failing(rows.drop(*self.hidden), [*keys, "left_out"]).select(*keys, "left_out")
-        # a case has few parts, so what follows is dealt by case and needs no other shuffle
-        parts = self.test.flags(rows.select("case_id", "chunks", "prefix", "item"), ["case_id", "chunks"]).repartition("case_id")
+        # a group has few parts, so what follows is dealt by group and needs next to no other shuffle
+        parts = (self.test.flags(rows.select("case_id", "chunks", "prefix", "item"), ["case_id", "chunks"])
+                 .repartition("case_id", *["prefix"] * ("prefix" not in self.by)))
         chunks = self.test.merged(parts.select("*", F.posexplode("chunks").alias("cut", "chunk")), keys)
         return self.test.with_and_without(chunks, ["case_id", "cut"]).select(*keys, F.explode(F.filter(F.array(
             F.when(F.col("fails"), F.lit(False)), F.when(F.col("fails_without"), F.lit(True))), lambda x: x.isNotNull())).alias("left_out"))

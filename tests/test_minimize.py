@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from culprit.functions.tokens import FAULT_TOKEN
 from culprit.operators import candidates as C
 from culprit.operators.failure import FaultTokenTest
-from culprit.operators.minimize import (EqualSplit, Minimizer, RandomSplit, RoundRobinSplit,
+from culprit.operators.minimize import (EqualSplit, GroupMinimizer, Minimizer, RandomSplit, RoundRobinSplit,
                                         WeightedSplit, minimize)
 from culprit.operators.provenance import trace_back
 from culprit.sources.tables import itemset_lines
@@ -169,6 +169,25 @@ def test_grouped_search_equals_one_without_tables(spark, strategy):
     assert logs[0] == logs[1]
 
 
+class Unmeasured:
+    """A test that must see the rows of every trial."""
+
+    def __init__(self, test):
+        self.failing = test.failing
+
+
+@pytest.mark.parametrize("by", [[], ["prefix"]], ids=["one case", "by prefix"])
+def test_measured_parts_give_the_verdicts_of_whole_row_sets(spark, by):
+    lines = ["a,entryNumA", "a,x", "a,x", "b,entryNumA", "entryNumA,p", "c,x", "entryNumA,p", "entryNumA,q", "c,y", "a,z", "d,x", "d,entryNumA"]
+    recs = spark.createDataFrame([(i, *x.split(",")) for i, x in enumerate(lines)], "row_id long, prefix string, item string")
+    test = FaultTokenTest()
+    lists = Minimizer(recs, test, strategy="all", by=by).run()
+    tables = [GroupMinimizer(recs, t, strategy="all", by=by).run() for t in (test, Unmeasured(test))]
+    logs = [sorted(map(str, r.trials().drop("case_id", "parent_case_id", "elapsed_us").collect())) for r in (lists, *tables)]
+    assert logs[0] == logs[1] == logs[2]
+    assert causes_of(lists) == causes_of(tables[0]) == causes_of(tables[1]) != []
+
+
 def test_search_state_in_memory_does_not_grow_with_groups(spark):
     def state(groups):
         rows = spark.createDataFrame([(i, i // 2) for i in range(2 * groups)], "row_id long, part int")

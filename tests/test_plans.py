@@ -2,7 +2,10 @@
 path, no group gathered into an array by candidate generation."""
 
 from culprit import jobs
+from culprit.functions.tokens import FAULT_TOKEN
 from culprit.operators import candidates as C
+from culprit.operators.faults import faulty_candidates
+from culprit.operators.provenance import trace_rows_forward
 from culprit.sources.tables import itemset_lines
 
 
@@ -40,3 +43,20 @@ def test_pair_count_law(spark, sf001):
     sizes = C.group_sizes(recs).selectExpr("sum(n_items * (n_items - 1) / 2)").first()[0]
     for h in (2, 8, 1000):
         assert C.generate_candidates(recs, hot_items=h).count() == sizes
+
+
+def test_a_hot_group_is_traced_forward_on_many_join_keys(spark):
+    recs = spark.range(200).selectExpr("id row_id", "'p' prefix", "cast(id as string) item")
+    traced = trace_rows_forward(recs, recs.where("row_id < 2"))
+    assert traced.count() == 2 * 200 * 199 // 2
+    plan = traced._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in next(line for line in plan.splitlines() if "Join Inner" in line)
+    spread = traced.selectExpr("pmod(xxhash64(item_a, item_b), 32) salt").groupBy("salt").count().collect()
+    assert len(spread) == 32
+
+
+def test_only_faulty_pairs_are_built(spark):
+    rows = [(f"p{i % 2}", f"x{i}") for i in range(100)] + [("p0", FAULT_TOKEN), (FAULT_TOKEN, "a"), (FAULT_TOKEN, "b"), ("q", FAULT_TOKEN)]
+    recs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row_id long, prefix string, item string")
+    got = sorted(map(tuple, faulty_candidates(recs).collect()))
+    assert got == sorted([("p0", *sorted([f"x{i}", FAULT_TOKEN])) for i in range(0, 100, 2)] + [(FAULT_TOKEN, "a", "b")])
