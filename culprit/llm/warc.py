@@ -35,7 +35,7 @@ def _record(kind: Column | str, record_id: Column, block: Column, *headers: Colu
     return F.concat(F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), kind),
         F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), record_id, F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         *headers, F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))), F.lit(_END), block)
 
 
