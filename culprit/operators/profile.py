@@ -36,9 +36,12 @@ def hot_prefixes(recs: DataFrame, k: int = 10) -> DataFrame:
 
 def approx_candidate_count(recs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of candidates: per prefix, a sketch of its distinct
-    items gives m, and the estimate is the sum of m(m-1)/2. Exact zero when no
-    group has two items, since sketches of one value count exactly one."""
-    per = recs.groupBy("prefix").agg(F.approx_count_distinct("item", rsd).alias("_m"))
+    items gives m, and the estimate is the sum of m(m-1)/2. It is zero exactly when
+    no group has two items: a sketch may take two items for one, but a group's
+    smallest and largest items tell whether it has more than one."""
+    two = F.min("item") < F.max("item")
+    per = recs.groupBy("prefix").agg(
+        F.when(two, F.greatest(F.approx_count_distinct("item", rsd), F.lit(2))).otherwise(1).alias("_m"))
     m = F.col("_m").cast("double")
     return per.agg(F.coalesce(F.sum(m * (m - 1) / 2), F.lit(0.0)).alias("candidates"))
 

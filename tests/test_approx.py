@@ -3,6 +3,7 @@
 import pytest
 
 from culprit import jobs
+from culprit.operators.profile import approx_candidate_count
 from culprit.sql import reference_sql
 from helpers import duck
 
@@ -37,3 +38,10 @@ def test_percentile_ranks_within_one_percent(spark, sf001):
             lo = sum(1 for y in v if y < x) + 1
             hi = sum(1 for y in v if y <= x)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_estimate_is_zero_only_without_pairs(spark):
+    recs = spark.range(4000).selectExpr("id row_id", "cast(id div 2 as string) prefix", "cast(id as string) item")
+    # a coarse sketch takes the two items of some groups for one
+    assert approx_candidate_count(recs, rsd=0.3).first()[0] >= 2000
+    assert approx_candidate_count(recs.dropDuplicates(["prefix"])).first()[0] == 0
