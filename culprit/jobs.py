@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from culprit.functions.tokens import (FAULT_TOKEN, REPLACEMENT_TOKEN, TRIGGER_TOKEN,
                                       WATCH_TOKEN, has_token, strip_cr)
 from culprit.operators import candidates as C
-from culprit.operators import compare, faults, failure, profile, provenance, splits, suspects, trials
+from culprit.operators import compare, faults, failure, mining, profile, provenance, spelling, splits, suspects, trials
 from culprit.operators.minimize import EqualSplit, RandomSplit, RoundRobinSplit, minimize
 from culprit.plans import candidates_job as CJ
 from culprit.plans import localize as L
 from culprit.plans import requests as R
+from culprit.plans.new_failures import localize_new_failures as new_failures
 from culprit.plans.upsert import incremental_candidates
 from culprit.runtime import run_folder
 from culprit.sources import tables as T
@@ -88,6 +89,11 @@ def next_level_candidates(spark, d):
     return C.next_level_candidates(_recs(spark, d))
 
 
+def frequent_itemsets(spark, d):
+    """Token sets of any size that at least 20 lines hold."""
+    return mining.frequent_itemsets(_lines(spark, d), 20, run_folder(spark, "frequent_itemsets"))
+
+
 def next_level_by_group_limit(spark, d):
     """(k+2)-item candidates with their group's size, to select by it."""
     return C.next_level_with_group_size(_recs(spark, d)).select(
@@ -259,6 +265,19 @@ def trace_picked_outputs(spark, d):
         "row_id", "prefix", "item", "n_picks", "in_pick")
 
 
+def trace_back_with_filter(spark, d):
+    """From the legacy job's outputs back to their groups, and from those that
+    also give other candidates on to the records. The groups are written before
+    they are filtered."""
+    recs = _recs(spark, d)
+    picks = textio.scan_expected(T.expected_lines(spark, d))
+    folder = run_folder(spark, "trace_back_with_filter")
+    provenance.picked_groups(recs, provenance.matched_picks(recs, picks)).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    return provenance.trace_groups_back(recs, groups.where("n_outputs > n_chosen")).select(
+        "row_id", "prefix", "item", "n_chosen", "n_outputs")
+
+
 def withdrawn_file_impact(spark, d):
     """Per landing file, the candidates that would vanish without it."""
     return provenance.withdrawal_impact(_recs(spark, d, ["source_file"]))
@@ -422,6 +441,11 @@ def localize_faults(spark, d):
     return res.causes.drop("line")
 
 
+def localize_new_failures(spark, d):
+    """Per load day, the new rows behind faulty outputs that earlier input didn't give."""
+    return new_failures(_recs(spark, d, ["loaded_at"]), run_folder(spark, "localize_new_failures"))
+
+
 def localize_text_files(spark, d):
     """Causes found in a folder of text files, here the landing lines written as such."""
     folder = run_folder(spark, "localize_text_files")
@@ -493,6 +517,13 @@ def token_shape_violations(spark, d):
     return profile.token_shape_violations(_lines(spark, d), FAULT_TOKEN)
 
 
+def token_spelling_impact(spark, d):
+    """Candidates missed or made up because one token is spelled in several ways."""
+    folder = run_folder(spark, "token_spelling_impact")
+    spelling.with_cleaned(_recs(spark, d)).write.parquet(folder)
+    return spelling.spelling_impact(spark.read.parquet(folder))
+
+
 def duplicate_lines(spark, d):
     return profile.duplicate_lines(_lines(spark, d))
 
@@ -527,6 +558,11 @@ def search_depth_per_request(spark, d):
     return trials.search_depth_per_request(T.search_trials(spark, d))
 
 
+def search_cost_by_branch(spark, d):
+    """Trials and time of each case and everything cut from it."""
+    return trials.search_cost_by_branch(T.search_trials(spark, d), run_folder(spark, "search_cost_by_branch"))
+
+
 def requests_without_trials(spark, d):
     return trials.requests_without_trials(T.debug_requests(spark, d), T.search_trials(spark, d))
 

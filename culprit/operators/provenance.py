@@ -74,6 +74,22 @@ def trace_picked(recs: DataFrame, matched: DataFrame) -> DataFrame:
             .withColumn("in_pick", F.coalesce("_in", F.lit(False))).drop("_in"))
 
 
+def picked_groups(recs: DataFrame, matched: DataFrame) -> DataFrame:
+    """One stage back from the picked candidates ``matched``: their groups, with
+    how many candidates were picked (``n_chosen``) and how many the group gives
+    (``n_outputs``), which follows from its distinct items."""
+    chosen = matched.groupBy("prefix").agg(F.count("*").alias("n_chosen"))
+    m = F.count("*")
+    return (C.distinct_items(recs.join(chosen, "prefix", "left_semi"))
+            .groupBy("prefix").agg((m * (m - 1) / 2).cast("bigint").alias("n_outputs"))
+            .join(chosen, "prefix").select("prefix", "n_chosen", "n_outputs"))
+
+
+def trace_groups_back(recs: DataFrame, groups: DataFrame) -> DataFrame:
+    """From groups, filtered as the caller likes, on to all their records; the groups' columns come along."""
+    return recs.join(groups, "prefix")
+
+
 def trace_rows_forward(recs: DataFrame, sources: DataFrame) -> DataFrame:
     """From each chosen record (``row_id, prefix``) to every candidate of its
     group, the group being the unit of lineage. Only the groups of chosen

@@ -7,6 +7,8 @@ arrival never matters.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +73,40 @@ def search_depth_per_request(trials: DataFrame) -> DataFrame:
                  F.sum(F.col("kind").isin("chunk", "complement").cast("long")).alias("tests")))
 
 
+def branch_members(trials: DataFrame, folder: str) -> DataFrame:
+    """``branch, case_id``: every case with itself and all cases cut from it, over any number of cuts.
+
+    Each round joins the pairs found so far with themselves, which doubles the
+    number of cuts they span; pairs that form a circle are found once. Rounds
+    are tables in ``folder``.
+    """
+    spark = trials.sparkSession
+    pairs = trials.select(F.explode(F.array("case_id", "parent_case_id")).alias("branch"), "case_id") \
+        .where("branch is not null").join(trials.select(F.col("case_id").alias("branch")), "branch", "left_semi")
+    known = 0
+    for step in itertools.count():
+        pairs.distinct().write.parquet(f"{folder}/pairs_{step}")
+        found = spark.read.parquet(f"{folder}/pairs_{step}")
+        if (n := found.count()) == known:
+            return found
+        known = n
+        pairs = found.withColumnRenamed("case_id", "_via").join(
+            found.withColumnRenamed("branch", "_via"), "_via").select("branch", "case_id")
+
+
+def search_cost_by_branch(trials: DataFrame, folder: str) -> DataFrame:
+    """What each case cost together with everything cut from it. Trials are
+    summed per case first, so only one row per case meets its branches."""
+    t = trial_log_dedupe(trials)
+    per_case = t.groupBy("case_id").agg(
+        F.count("*").alias("trials"), F.sum(F.when(F.col("failed"), 1).otherwise(0)).alias("failed"),
+        F.coalesce(F.sum("elapsed_us"), F.lit(0)).alias("elapsed_us"),
+        F.min(F.when(F.col("failed"), F.col("trial_rows"))).cast("bigint").alias("smallest_failing_rows"))
+    return (branch_members(t, folder).join(per_case, "case_id").groupBy(F.col("branch").alias("case_id"))
+            .agg(F.count("*").alias("cases"), *(F.sum(c).cast("bigint").alias(c) for c in ("trials", "failed", "elapsed_us")),
+                 F.min("smallest_failing_rows").alias("smallest_failing_rows")))
+
+
 def requests_without_trials(requests: DataFrame, trials: DataFrame) -> DataFrame:
     r = requests.dropDuplicates(["request_id"]).select("request_id", "job", "submitted_at")
     return r.join(trials.select("request_id"), "request_id", "left_anti")

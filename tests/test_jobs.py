@@ -64,6 +64,17 @@ def test_upsert_is_independent_of_batching_and_idempotent(spark, tmp_path):
     assert sorted(one.candidates().collect()) == sorted(many.candidates().collect())
 
 
+def test_a_new_process_goes_on_from_the_last_finished_version(spark, tmp_path):
+    df, folder = lines_df(spark, ROWS), str(tmp_path / "t")
+    CandidateTable(spark, folder).merge(df.where("row_id < 4"))
+    df.limit(0).write.parquet(f"{folder}/items/000002-stopped")  # left by a merge that never finished
+    again = CandidateTable(spark, folder)
+    assert again.merge(df.where("row_id >= 4")) and again.version == 2
+    whole = CandidateTable(spark, str(tmp_path / "whole"))
+    whole.merge(df)
+    assert sorted(CandidateTable(spark, folder).candidates().collect()) == sorted(whole.candidates().collect())
+
+
 def test_ingest_is_idempotent(spark, sf001, tmp_path):
     lines = itemset_lines(spark, sf001)
     a = ingest_lines(lines, str(tmp_path / "a"))
