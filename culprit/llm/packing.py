@@ -124,12 +124,15 @@ def pack(pieces: DataFrame, length: int = LENGTH, most_documents: int | None = N
             .groupBy("_block").applyInArrow(pack_block, schema + ", sequence_id long, offset long"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, **limits) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, with_ids: bool = False, **limits) -> DataFrame:
     """Tokenise, cut and pack whole documents; see :func:`token_pieces` and :func:`pack`.
 
+    With ``with_ids`` every piece carries its token ids, from which
+    :func:`assemble` makes the sequences.
+
     Repeated ids and texts are packed once per row. An empty table gives no rows.
     """
-    return pack(stored(token_pieces(docs, tokenizer, length), "token_pieces"), length, **limits)
+    return pack(stored(token_pieces(docs, tokenizer, length, with_ids=with_ids), "token_pieces"), length, **limits)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ _NAMES_SECRET = re.compile(r"(?i)token|secret|passw|pwd|credential|bearer|author
 _NAMES_OTHER = re.compile(r"(?i)sha-?\d*|md5|digest|checksum|commit|revision|etag|https?:|www\.")
 _ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 _IN_PATH = re.compile(r"[/.\\?&#]$")
+#: A value given right after a word that names a secret is a possible credential whatever its length and signs,
+#: unless it is letters alone, which prose has in that place too. The word and its quote lie within NEAR characters.
+_GIVEN = re.compile(r"""[=:]\s*+["']?([^\s"']++)""")
+_NAMED_RIGHT_BEFORE = re.compile(rf"""(?:{_NAMES_SECRET.pattern[4:]})(?:ord|wd|_?[0-9]+)?["']?\s*$""", re.IGNORECASE)
+NEAR = 64
 YES, NO, SILENT = 1, 0, 2
 
 
@@ -85,6 +90,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 def candidates(text: str) -> Iterator[tuple[int, int, tuple[int, int, int], tuple[int, ...]]]:
     """Possible credentials: start, end, the three labelers' votes, and the classifier's features."""
+    done = []
     for m in _CANDIDATE.finditer(text):
         run = m[0]
         digits = len(_DIGIT.findall(run))
@@ -94,9 +100,27 @@ def candidates(text: str) -> Iterator[tuple[int, int, tuple[int, int, int], tupl
         shape = YES if _SHAPE.fullmatch(run) else NO if digits < 3 else SILENT
         named = YES if _NAMES_SECRET.search(before) else NO if _NAMES_OTHER.search(before) else SILENT
         context = YES if _ASSIGNED.search(before) else NO if _IN_PATH.search(before) else SILENT
-        features = (min(len(run) // 16, 4), 4 * digits // len(run), int(run != run.lower() and run != run.upper()),
-                    int(named == YES), int(named == NO), int(context == YES), int(context == NO))
-        yield m.start(), m.end(), (shape, named, context), features
+        done.append((m.start(), m.end(), (shape, named, context), _features(run, digits, named, context)))
+    runs = len(done)
+    at = 0
+    for m in _GIVEN.finditer(text):
+        run = m[1].rstrip(".,;)")
+        if not run or run.isalpha() or not _NAMED_RIGHT_BEFORE.search(text, max(0, m.start() - NEAR), m.start()):
+            continue
+        start, end = m.start(1), m.start(1) + len(run)
+        while at < runs and done[at][1] <= start:
+            at += 1
+        if at < runs and done[at][0] < end:
+            continue  # a run in it is a candidate already
+        kinds = sum(any(map(is_kind, run)) for is_kind in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
+        done.append((start, end, (YES if kinds > 2 else NO if kinds < 2 else SILENT, YES, YES),
+                     _features(run, len(_DIGIT.findall(run)), YES, YES)))
+    return iter(sorted(done))
+
+
+def _features(run: str, digits: int, named: int, context: int) -> tuple[int, ...]:
+    return (min(len(run) // 16, 4), 4 * digits // len(run), int(run != run.lower() and run != run.upper()),
+            int(named == YES), int(named == NO), int(context == YES), int(context == NO))
 
 
 def estimate_reliability(votes: np.ndarray, times: np.ndarray, rounds: int = 100) -> np.ndarray:

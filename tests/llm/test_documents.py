@@ -182,6 +182,15 @@ def test_personal_data_is_found_and_masked(spark, none):
     assert pii.find_personal_data(none, pii.fit_secrets(none)).count() == 0
 
 
+def test_given_passwords_of_any_length_and_signs_are_found(spark):
+    # made-up passwords, and prose that only speaks of one
+    lines = ["password: Tr0ub4dor&3", 'DB_PASSWORD="x9!k", then', "the password: please reset it", "4096 tokens: 12 each",
+             "secret = " + "a1!" * 400, "see https://example.org/a?b=c3d4"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = [r[0] for r in docs.orderBy("doc_id").select(pii.masked(F.col("text"), pii.fit_secrets(docs))).collect()]
+    assert found == ["password: [SECRET]", 'DB_PASSWORD="[SECRET]", then', *lines[2:4], "secret = [SECRET]", lines[5]]
+
+
 def test_reliable_labelers_outweigh_the_others():
     draw = np.random.default_rng(0)
     truth = draw.random(4000) < 0.4
