@@ -55,6 +55,16 @@ def test_a_hot_group_is_traced_forward_on_many_join_keys(spark):
     assert len(spread) == 32
 
 
+def test_candidates_are_not_moved_on_the_way_to_the_next_step(spark, sf001):
+    # Joins of what lies in the same cells: dealt items are shuffled and sorted, the pairs built from them never are.
+    recs = C.records(itemset_lines(spark, sf001))
+    for df in (C.next_level_candidates(recs),):
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        joins = [i for i, line in enumerate(lines) if "Join" in line][:2]
+        assert "item_a" in lines[joins[1]] and "item_b" in lines[joins[1]]
+        assert not [line for line in lines[joins[0]:joins[1]] if "Exchange" in line or "Sort " in line]
+
+
 def test_only_faulty_pairs_are_built(spark):
     rows = [(f"p{i % 2}", f"x{i}") for i in range(100)] + [("p0", FAULT_TOKEN), (FAULT_TOKEN, "a"), (FAULT_TOKEN, "b"), ("q", FAULT_TOKEN)]
     recs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row_id long, prefix string, item string")
