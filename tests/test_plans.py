@@ -58,7 +58,8 @@ def test_a_hot_group_is_traced_forward_on_many_join_keys(spark):
 def test_candidates_are_not_moved_on_the_way_to_the_next_step(spark, sf001):
     # Joins of what lies in the same cells: dealt items are shuffled and sorted, the pairs built from them never are.
     recs = C.records(itemset_lines(spark, sf001))
-    for df in (C.next_level_candidates(recs), C.next_level_with_group_size(recs)):
+    for df in (C.next_level_candidates(recs), C.next_level_with_group_size(recs),
+               trace_rows_forward(recs, recs.where("row_id < 50"))):
         lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
         joins = [i for i, line in enumerate(lines) if "Join" in line][:2]
         assert "item_a" in lines[joins[1]] and "item_b" in lines[joins[1]]
