@@ -12,17 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from culprit.functions.tokens import has_token
 from culprit.operators import candidates as C
-from culprit.operators.faults import is_faulty
 from culprit.sources.tables import ITEMSET_LINES
 from culprit.streaming.common import before, read_stream, run_available, write_epoch
 
 SEEN = "prefix string, item string, first_at timestamp, row_id bigint, new boolean"
 
 
-def _new_pairs(spark: SparkSession, batch: DataFrame, epoch: int, state: str):
+def _new_pairs(spark: SparkSession, batch: DataFrame, epoch: int, state: str, token: str | None = None):
     """Write the batch's new items to the state and return
-    ``(prefix, item_a, item_b, row_id)`` for candidates the batch completes."""
+    ``(prefix, item_a, item_b, row_id)`` for candidates the batch completes,
+    with a ``token`` only for those that it makes faulty."""
     recs = C.records(batch, keep=["loaded_at"])
     arrived = recs.groupBy("prefix", "item").agg(
         F.min("loaded_at").alias("first_at"), F.min("row_id").alias("row_id"))
@@ -37,11 +38,22 @@ def _new_pairs(spark: SparkSession, batch: DataFrame, epoch: int, state: str):
     x = new.select("prefix", F.col("item").alias("x"), F.col("row_id"))
     y = (old.select("prefix", F.col("item").alias("y"), F.lit(False).alias("yn"))
          .unionByName(new.select("prefix", F.col("item").alias("y"), F.lit(True).alias("yn"))))
-    pairs = C.item_pairs(x, y).where(~F.col("yn") | (F.col("x") < F.col("y")))
+    pairs = (C.item_pairs(x, y) if token is None else _faulty_pairs(x, y, token)).where(
+        ~F.col("yn") | (F.col("x") < F.col("y")))
     return pairs.select("prefix", F.least("x", "y").alias("item_a"),
                         F.greatest("x", "y").alias("item_b"), "row_id")
 
 
+def _faulty_pairs(x: DataFrame, y: DataFrame, token: str) -> DataFrame:
+    """The faulty ones of ``item_pairs``, without building the others: all pairs
+    where the prefix holds the token, elsewhere those of the token with another item."""
+    whole, fault = has_token("prefix", token), F.lit(token)
+    left, right = x.where(~whole), y.where(~whole)
+    return (C.item_pairs(x.where(whole), y.where(whole))
+            .unionByName(left.where(F.col("x") == fault).join(right.where(F.col("y") != fault), "prefix"))
+            .unionByName(left.where(F.col("x") != fault).join(right.where(F.col("y") == fault), "prefix")))
+
+
 def stream_candidates(spark: SparkSession, lines_path: str, folder: str,
                       max_files: int | None = None) -> DataFrame:
     """Emit each candidate once, in the batch that completes it. Returns the
@@ -66,9 +78,8 @@ def stream_faulty_outputs(spark: SparkSession, lines_path: str, folder: str,
     state, out = f"{folder}/seen", f"{folder}/alerts"
 
     def batch(df: DataFrame, epoch: int):
-        pairs = _new_pairs(spark, df, epoch, state)
-        write_epoch(pairs.where(is_faulty(token))
-                    .withColumnRenamed("row_id", "completed_by"), out, epoch)
+        pairs = _new_pairs(spark, df, epoch, state, token)
+        write_epoch(pairs.withColumnRenamed("row_id", "completed_by"), out, epoch)
 
     src = read_stream(spark, lines_path, ITEMSET_LINES, max_files)
     run_available(src.writeStream.foreachBatch(batch), f"{folder}/checkpoint")
@@ -79,9 +90,12 @@ def stream_faulty_outputs(spark: SparkSession, lines_path: str, folder: str,
 
 
 def alerts_with_times(alerts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Alerts with the time at which both of their items were there. The alerts
+    of a large group repeat its items, so their files are far smaller than the
+    rows in memory: merge joins keep them from being broadcast by file size."""
     first = seen.groupBy("prefix", "item").agg(F.min("first_at").alias("t"))
     a = first.select("prefix", F.col("item").alias("item_a"), F.col("t").alias("ta"))
     b = first.select("prefix", F.col("item").alias("item_b"), F.col("t").alias("tb"))
-    return (alerts.join(a, ["prefix", "item_a"]).join(b, ["prefix", "item_b"])
+    return (alerts.join(a.hint("merge"), ["prefix", "item_a"]).join(b.hint("merge"), ["prefix", "item_b"])
             .select("prefix", "item_a", "item_b",
                     F.greatest("ta", "tb").alias("first_seen_at")))

@@ -11,7 +11,7 @@ from culprit.plans.candidates_job import ingest_lines
 from culprit.plans.upsert import CandidateTable
 from culprit.sources import textio
 from culprit.sources.tables import ITEMSET_LINES, itemset_lines
-from culprit.streaming.candidates import stream_candidates, stream_faulty_outputs
+from culprit.streaming.candidates import alerts_with_times, stream_candidates, stream_faulty_outputs
 
 T0 = dt.datetime(2026, 11, 1)
 
@@ -41,6 +41,18 @@ def test_stream_restart_emits_each_candidate_once(spark, tmp_path):
     assert first.count() < second.count()
 
 
+def test_alerts_are_not_broadcast_because_their_files_are_small(spark, tmp_path, capsys):
+    seen = spark.range(60).select(
+        F.lit("entryNumA").alias("prefix"), F.format_string("i%02d", "id").alias("item"),
+        F.lit(T0).alias("first_at"))
+    a, b = (seen.select("prefix", F.col("item").alias(name)) for name in ("item_a", "item_b"))
+    a.join(b, "prefix").where("item_a < item_b").write.parquet(str(tmp_path / "alerts"))
+    got = alerts_with_times(spark.read.parquet(str(tmp_path / "alerts")), seen)
+    got.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert got.count() == 60 * 59 // 2
+
+
 def test_alert_times_do_not_depend_on_arrival_order(spark, tmp_path):
     src = tmp_path / "lines"
     df = lines_df(spark, ROWS)
