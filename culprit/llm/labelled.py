@@ -1,4 +1,4 @@
-"""Learning from labelled documents: a bounded sample, and a calibrated score."""
+"""Learning from labelled documents: all of them or a bounded sample, and a calibrated score."""
 
 from __future__ import annotations
 
@@ -32,6 +32,37 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
                   "training_sample")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> tuple[DataFrame, DataFrame]:
+    """``text`` and ``label`` (0 or 1) of all labelled documents: three quarters to learn from, and the rest to calibrate.
+
+    ``labels`` has a ``doc_id`` and the column ``label``; only its rows for
+    which ``learn`` holds take part. The parts are cut by doc_id before the
+    labels are joined, so each text is moved once.
+    """
+    known = labels.where(learn & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    texts = docs.select("doc_id", "text").where("text is not null")
+    calibrates = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+    return tuple(texts.where(part).join(known.where(part), "doc_id").select("text", "label") for part in (~calibrates, calibrates))
+
+
+def fit_logistic_rows(rows: DataFrame, ridge: float = 1e-2) -> tuple[float, float]:
+    """Intercept and slope of a logistic regression of ``label`` on ``x``, from sums over all rows in each step.
+    Without rows they are 0 and 1."""
+    beta = np.zeros(2)
+    for _ in range(50):
+        chance = 1 / (1 + F.exp(-(F.lit(float(beta[0])) + F.lit(float(beta[1])) * F.col("x"))))
+        spread, miss, x = chance * (1 - chance), F.col("label") - chance, F.col("x")
+        n, *sums = rows.agg(F.count("*"), *map(F.sum, (miss, miss * x, spread, spread * x, spread * x * x))).first()
+        if not n:
+            return 0.0, 1.0
+        a, b, c, d, e = sums
+        step = np.linalg.solve(np.array([[c + ridge, d], [d, e + ridge]]), np.array([a, b]) - ridge * beta)
+        beta += np.clip(step, -2, 2)
+        if np.abs(step).max() < 1e-8:
+            break
+    return float(beta[0]), float(beta[1])
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Coefficients of a weighted logistic regression of ``y`` on the columns of ``x``, the intercept first."""
     x, weight = np.column_stack([np.ones(len(x)), x]), np.asarray(weight, float)

@@ -17,15 +17,15 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from culprit.llm.labelled import fit_logistic, logistic, training_sample
-from culprit.llm.tables import known_text
+from culprit.llm.labelled import fit_logistic_rows, labelled_texts, logistic
+from culprit.llm.tables import known_text, stored
 
 #: Signs that stand for letters.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -34,10 +34,10 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 SIGN, NOTHING, AGAIN = -1.0, -4.0, -1.5
 #: Log chance of each letter of a spaced word that labelled texts don't use.
 UNKNOWN = -6.0
-#: Labelled documents of each class to learn from, at most.
-PER_CLASS = 2000
 #: Log likelihood ratio from which a word's use tells toxic texts from clean ones.
 CLEARLY = 6.0
+#: Share of the labelled documents that use a word, from which it is common.
+COMMON = 0.001
 #: Leading letters that a word is also known by, since words of one stem are used alike.
 STEM = 4
 #: Entries after which a worker's memory of restored words starts afresh.
@@ -50,8 +50,11 @@ _SIGNS = "".join(re.escape(c) for c in LOOKALIKES if not c.isalnum())
 #: Three or more single characters with gaps between them. A sign begins such a run only after white space.
 _SPACED = re.compile(rf"(?:(?<![^\W_])[^\W_]|(?<!\S)[{_SIGNS}])(?:[\s.*_-]{{1,3}}(?:[^\W_]|[{_SIGNS}])){{2,}}(?![^\W_])")
 _GAP = re.compile(r"[\s.*_-]+")
+#: Signs at either end of a run that stand for no letter, so that the run means the same without them.
+_MEANINGLESS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in LOOKALIKES)
 
 
+@lru_cache(65536)
 def _letter(char: str) -> int:
     """1 to 26 for a letter without its accent, 0 for anything else."""
     base = unicodedata.normalize("NFD", char.lower())[:1]
@@ -149,17 +152,29 @@ class Words:
     restore: Restorer
     used: dict[str, float] = field(default_factory=dict)  # log chance of each word of the labelled texts
     known: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    restored: dict[str, str] = field(default_factory=dict)
 
     @cached_property
     def tree(self) -> Branch:
         return word_tree(self.used)
 
+    def _restored(self, form: str) -> str:
+        word = self.restored.get(form)
+        if word is None:
+            if len(self.restored) >= REMEMBERED:
+                self.restored.clear()
+            word = self.restored[form] = self.restore(form)
+        return word
+
     def _features(self, run: str) -> tuple[str, ...]:
+        if run.isascii() and run.isalpha() and not _TWICE.search(run.lower()):  # most runs: nothing to restore
+            word = run.lower()
+            return (word, word[:STEM] + "*") if len(word) > 1 else ()
         word = _EDGES.sub("", run).lower()
         words = {word} if word else set()
         if not _PLAIN.fullmatch(word) or _TWICE.search(word):
             words |= {w for w in _PLAIN.findall(word)}
-            words |= {self.restore(form) for form in {word, run.lower()}}
+            words |= {self._restored(form) for form in {word, run.lower().strip(_MEANINGLESS)}}
         return tuple(f for w in words if len(w) > 1 for f in (w, w[:STEM] + "*"))
 
     def _spaced(self, run: str) -> list[str]:
@@ -229,8 +244,9 @@ def _telling(counts: DataFrame, toxic: int, clean: int) -> tuple[dict[str, float
     """Words that toxic texts use more often than chance explains, with their log ratio, and how likely each word is.
 
     A word counts if its use by the two classes differs clearly. The second
-    result holds the log chances of all words. Both grow with the labelled
-    sample alone, whose size is bounded.
+    result holds the log chances of telling and of common words, both classes
+    weighing the same. Rarer words are as good as unknown, and there can be no
+    more common words than texts have words, over ``COMMON``.
     """
     if not toxic or not clean:
         return {}, {}
@@ -244,48 +260,55 @@ def _telling(counts: DataFrame, toxic: int, clean: int) -> tuple[dict[str, float
     ratio = part(F.col("toxic"), toxic) + part(F.col("clean"), clean)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     tells = (F.col("weight") > 1) & (F.col("ratio") > CLEARLY)
+    use = F.col("toxic") / toxic + F.col("clean") / clean
     rows = (counts.where(share < 1).withColumn("ratio", ratio).withColumn("weight", weight)
-            .withColumn("tells", tells).withColumn("times", F.col("toxic") + F.col("clean"))
-            .where("tells or word not like '%*'").orderBy("word").select("word", "weight", "tells", "times").collect())
+            .withColumn("tells", tells).withColumn("use", use)
+            .where(F.col("tells") | (~F.col("word").endswith("*") & (F.col("use") >= 2 * COMMON)))
+            .orderBy("word").select("word", "weight", "tells", "use").collect())
     words = [r for r in rows if not r["word"].endswith("*")]
-    total = sum(r["times"] for r in words)
-    return {r["word"]: r["weight"] for r in rows if r["tells"]}, {r["word"]: math.log(r["times"] / total) for r in words}
+    total = sum(r["use"] for r in words)
+    return {r["word"]: r["weight"] for r in rows if r["tells"]}, {r["word"]: math.log(r["use"] / total) for r in words}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
-                 per_class: int = PER_CLASS) -> ToxicityModel:
-    """Count letters over all documents, and learn telling words from at most ``per_class`` labelled ones per class.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic") -> ToxicityModel:
+    """Count letters over all documents, and learn telling words from all labelled ones.
 
-    Only labels for which ``learn`` holds are used. Without toxic or clean
-    examples no word tells anything, and all scores are alike.
+    Only labels for which ``learn`` holds are used. A quarter of the labelled
+    documents calibrates the score, the others teach the words. Without toxic
+    or clean examples no word tells anything, and all scores are alike.
     """
     letters = letter_counts(docs)
-    sample = training_sample(docs, labels, label, learn, per_class)
+    teaching, calibrating = labelled_texts(docs, labels, label, learn)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, seen = Words(Restorer(letters)), {0: Counter(), 1: Counter()}
+
+        def counted() -> pd.DataFrame:
+            every = list(seen[0].keys() | seen[1].keys())
+            return pd.DataFrame({"word": pd.Series(every, dtype=object), "toxic": [seen[1][w] for w in every], "clean": [seen[0][w] for w in every]})
+
         for batch in batches:
             for text, kind in zip(batch["text"], batch["label"]):
                 seen[kind].update(words(text))
-        every = list(seen[0].keys() | seen[1].keys())
-        yield pd.DataFrame({"word": pd.Series(every, dtype=object), "toxic": [seen[1][w] for w in every], "clean": [seen[0][w] for w in every]})
-
-    sizes = dict(sample.where("not calibrates").groupBy("label").count().collect())
-    counts = (sample.where("not calibrates").select("text", "label").mapInPandas(count, "word string, toxic long, clean long")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 2"))
-    weights, used = _telling(counts, sizes.get(1, 0), sizes.get(0, 0))
+                seen[kind][""] += 1  # the empty word counts the texts
+                if len(seen[0]) + len(seen[1]) >= REMEMBERED:
+                    yield counted()
+                    seen = {0: Counter(), 1: Counter()}
+        yield counted()
+
+    counts = stored(teaching.mapInPandas(count, "word string, toxic long, clean long").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 2 or word = ''"), "word_counts")
+    texts = counts.where("word = ''").first()
+    weights, used = _telling(counts.where("word != ''"), texts["toxic"], texts["clean"]) if texts else ({}, {})
     untried = ToxicityModel(letters, weights, used, 0.0, 1.0)
 
     def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = untried.evidence()
         for batch in batches:
-            yield pd.DataFrame({"x": [found(t) for t in batch["text"]], "label": batch["label"], "weight": batch["weight"]})
+            yield pd.DataFrame({"x": [found(t) for t in batch["text"]], "label": batch["label"]})
 
-    seen = sample.where("calibrates").mapInPandas(evidence, "x double, label int, weight double").toPandas()
-    if not len(seen):
-        return untried
-    intercept, slope = fit_logistic(seen["x"].to_numpy()[:, None], seen["label"].to_numpy(), seen["weight"].to_numpy())
-    return ToxicityModel(letters, weights, used, float(intercept), float(slope))
+    intercept, slope = fit_logistic_rows(stored(calibrating.mapInPandas(evidence, "x double, label int"), "evidence"))
+    return ToxicityModel(letters, weights, used, intercept, slope)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:

@@ -112,6 +112,14 @@ def test_quality_on_held_out_texts(labelled):
     assert {r.score for r in quality.score_quality(docs, untaught).collect()} == {0.5}
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Invented texts: each toxic one holds the made-up insult zwerfel, whose weight tells how many clean ones were read.
+    rows = [(i, "plain words here" + " zwerfel" * (i % 10 == 0), int(i % 10 == 0)) for i in range(3500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), learn=F.lit(True))
+    assert 0.5 * np.exp(model.weights["zwerfel"]) > 2200  # three quarters of 3,150
+
+
 def test_toxicity_on_held_out_and_disguised_texts(spark, labelled):
     docs, labels = labelled
     model = toxicity.fit_toxicity(docs, labels, learn=F.col("doc_id") < 350)
