@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from culprit.operators import candidates as C
-from culprit.plans.candidates_job import ingest_lines
+from culprit.plans.candidates_job import ingest_lines, run_candidates_job
 from culprit.plans.upsert import CandidateTable
 from culprit.sources import textio
 from culprit.sources.tables import ITEMSET_LINES, itemset_lines
@@ -87,6 +87,14 @@ def test_a_new_process_goes_on_from_the_last_finished_version(spark, tmp_path):
     assert sorted(CandidateTable(spark, folder).candidates().collect()) == sorted(whole.candidates().collect())
 
 
+def test_text_form_of_candidates_is_stored_once(spark, tmp_path):
+    table = run_candidates_job(lines_df(spark, ROWS), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "candidates")).columns == ["output_id", "prefix", "item_a", "item_b"]
+    assert list((tmp_path / "rendered").glob("*.txt.gz"))
+    text = textio.read_lines(spark, str(tmp_path / "rendered"))
+    assert sorted(r.line for r in text.collect()) == sorted(r.rendered for r in table.collect())
+
+
 def test_ingest_is_idempotent(spark, sf001, tmp_path):
     lines = itemset_lines(spark, sf001)
     a = ingest_lines(lines, str(tmp_path / "a"))
