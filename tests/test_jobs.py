@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from culprit import jobs
 from culprit.operators import candidates as C
 from culprit.plans.candidates_job import ingest_lines, run_candidates_job
 from culprit.plans.upsert import CandidateTable
@@ -95,6 +96,15 @@ def test_text_form_of_candidates_is_stored_once(spark, tmp_path):
     assert sorted(r.line for r in text.collect()) == sorted(r.rendered for r in table.collect())
 
 
+def test_rendered_lines_are_written_compressed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, name: str(tmp_path / name))
+    lines_df(spark, ROWS).write.parquet(str(tmp_path / "itemset_lines.parquet"))
+    out = jobs.render_candidates(spark, str(tmp_path))
+    assert list((tmp_path / "render_candidates" / "text").glob("*.txt.gz"))
+    text = textio.read_lines(spark, str(tmp_path / "render_candidates" / "text"))
+    assert sorted(r.line for r in text.collect()) == sorted(r.rendered for r in out.collect())
+
+
 def test_ingest_is_idempotent(spark, sf001, tmp_path):
     lines = itemset_lines(spark, sf001)
     a = ingest_lines(lines, str(tmp_path / "a"))
