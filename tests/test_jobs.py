@@ -105,6 +105,14 @@ def test_rendered_lines_are_written_compressed(spark, tmp_path, monkeypatch):
     assert sorted(r.line for r in text.collect()) == sorted(r.rendered for r in out.collect())
 
 
+def test_merge_writes_only_candidates_that_it_builds(spark, tmp_path):
+    table = CandidateTable(spark, str(tmp_path))
+    table.merge(lines_df(spark, [("a,b", 1), ("a,c", 2), ("a,d", 3)]))
+    table.merge(lines_df(spark, [("x,b", 4), ("x,c", 5)]))
+    written = sum(spark.read.parquet(str(p)).count() for p in (tmp_path / "candidates").iterdir())
+    assert written == table.candidates().count() == 4
+
+
 def test_ingest_is_idempotent(spark, sf001, tmp_path):
     lines = itemset_lines(spark, sf001)
     a = ingest_lines(lines, str(tmp_path / "a"))
