@@ -3,12 +3,14 @@ loader hygiene (duplicates, re-deliveries, late files).
 
 Group sizes come from two partial aggregates: records per ``(prefix, item)``,
 then per prefix, so the largest group is summed across all partitions before
-it meets one task. Estimates use HyperLogLog++ sketches, which merge
+it meets one task. Estimates use HyperLogLog sketches, which merge
 map-side and need one shuffle keyed by prefix.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,13 +38,16 @@ def hot_prefixes(recs: DataFrame, k: int = 10) -> DataFrame:
 
 def approx_candidate_count(recs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of candidates: per prefix, a sketch of its distinct
-    items gives m, and the estimate is the sum of m(m-1)/2. It is zero exactly when
+    items gives m, and the estimate is the sum of m(m-1)/2. A sketch holds the few
+    items of a small group as they are and has its full size, which ``rsd`` sets, only
+    for large groups, so many small groups take little space. The estimate is zero exactly when
     no group has two items: a sketch may take two items for one, but a group's
     smallest and largest items tell whether it has more than one."""
-    two = F.min("item") < F.max("item")
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     per = recs.groupBy("prefix").agg(
-        F.when(two, F.greatest(F.approx_count_distinct("item", rsd), F.lit(2))).otherwise(1).alias("_m"))
-    m = F.col("_m").cast("double")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("item"), size)).alias("_n"),
+        (F.min("item") < F.max("item")).alias("_two"))
+    m = F.when(F.col("_two"), F.greatest("_n", F.lit(2))).otherwise(1).cast("double")
     return per.agg(F.coalesce(F.sum(m * (m - 1) / 2), F.lit(0.0)).alias("candidates"))
 
 

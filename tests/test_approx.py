@@ -45,3 +45,8 @@ def test_estimate_is_zero_only_without_pairs(spark):
     # a coarse sketch takes the two items of some groups for one
     assert approx_candidate_count(recs, rsd=0.3).first()[0] >= 2000
     assert approx_candidate_count(recs.dropDuplicates(["prefix"])).first()[0] == 0
+
+
+def test_small_groups_are_counted_exactly_by_any_sketch(spark):
+    recs = spark.range(10_000).selectExpr("id row_id", "cast(id div 5 as string) prefix", "cast(id as string) item")
+    assert approx_candidate_count(recs, rsd=0.3).first()[0] == 2000 * 10
