@@ -11,20 +11,25 @@ from culprit.operators import candidates as C
 from culprit.operators.failure import FaultTokenTest, GroupTest
 
 
-def rank_suspect_tokens(recs: DataFrame, test: GroupTest) -> DataFrame:
+def rank_suspect_tokens(recs: DataFrame, test: GroupTest, folder: str) -> DataFrame:
     """Per token of a failing group, how many failing groups and how many
     groups hold it, and its score ``n_failing / sqrt(n_groups * failing
-    groups)``: 1 for a token of every failing group and no other."""
-    failing = test.failing_groups(recs).select("prefix")
-    items = C.distinct_items(recs)
-    in_prefix = (items.select("prefix").distinct()
-                 .select("prefix", F.explode(tokens(F.col("prefix"))).alias("token")))
-    held = (items.withColumnRenamed("item", "token").unionByName(in_prefix).distinct()
-            .join(failing.withColumn("_bad", F.lit(1)), "prefix", "left"))
-    n_failing_groups = failing.agg(F.count("*")).scalar()
-    return (held.groupBy("token")
+    groups)``: 1 for a token of every failing group and no other.
+
+    The failing groups and their tokens are written to ``folder`` first. Other
+    tokens are then dropped where the records are read, so only groups that hold a
+    suspect are told apart and moved."""
+    spark = recs.sparkSession
+    test.failing_groups(recs).select("prefix").write.parquet(f"{folder}/failing_groups")
+    failing = spark.read.parquet(f"{folder}/failing_groups")
+    held = recs.select("prefix", F.explode(F.array_union(tokens(F.col("prefix")), F.array("item"))).alias("token"))
+    held.join(failing, "prefix", "left_semi").select("token").distinct().write.parquet(f"{folder}/suspects")
+    suspects = spark.read.parquet(f"{folder}/suspects")
+    n_failing_groups = failing.count()
+    return (held.join(suspects, "token", "left_semi").distinct()
+            .join(failing.withColumn("_bad", F.lit(1)), "prefix", "left")
+            .groupBy("token")
             .agg(F.count("_bad").alias("n_failing"), F.count("*").alias("n_groups"))
-            .where("n_failing > 0")
             .withColumn("score", F.col("n_failing") / F.sqrt(F.col("n_groups") * n_failing_groups)))
 
 

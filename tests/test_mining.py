@@ -8,7 +8,8 @@ from itertools import combinations
 import pytest
 
 from culprit import jobs
-from culprit.operators import mining, spelling, trials
+from culprit.operators import mining, spelling, suspects, trials
+from culprit.operators.failure import FaultTokenTest
 from culprit.plans.new_failures import localize_new_failures, new_failure_causes, unconfirmed
 from helpers import duck
 
@@ -135,3 +136,13 @@ def test_branch_members_of_cases_in_a_circle(spark, tmp_path):
     log = spark.createDataFrame([(1, None), (2, 1), (3, 2), (2, 3), (4, 9)], "case_id long, parent_case_id long")
     got = sorted(map(tuple, trials.branch_members(log, str(tmp_path)).collect()))
     assert got == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (3, 2), (3, 3), (4, 4)]
+
+
+def test_only_tokens_of_failing_groups_are_counted(spark, tmp_path):
+    rows = [("a,b", FAULT), ("a,b", "x"), ("a,b", "x"), ("a", "x"), ("a", "y"), ("c", "z"), ("c", FAULT)]
+    recs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row_id long, prefix string, item string")
+    got = suspects.rank_suspect_tokens(recs, FaultTokenTest(FAULT), str(tmp_path))
+    assert {r["token"]: (r["n_failing"], r["n_groups"]) for r in got.collect()} == {
+        "a": (1, 2), "b": (1, 1), "x": (1, 2), "c": (1, 1), "z": (1, 1), FAULT: (2, 2)}
+    # y, in no failing group, is left out before anything is counted
+    assert {r[0] for r in spark.read.parquet(f"{tmp_path}/suspects").collect()} == {"a", "b", "x", "c", "z", FAULT}
