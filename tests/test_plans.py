@@ -4,6 +4,7 @@ path, no group gathered into an array by candidate generation."""
 from culprit import jobs
 from culprit.functions.tokens import FAULT_TOKEN
 from culprit.operators import candidates as C
+from culprit.operators import compare
 from culprit.operators.faults import faulty_candidates
 from culprit.operators.provenance import trace_rows_forward
 from culprit.sources.tables import itemset_lines
@@ -71,3 +72,23 @@ def test_only_faulty_pairs_are_built(spark):
     recs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row_id long, prefix string, item string")
     got = sorted(map(tuple, faulty_candidates(recs).collect()))
     assert got == sorted([("p0", *sorted([f"x{i}", FAULT_TOKEN])) for i in range(0, 100, 2)] + [(FAULT_TOKEN, "a", "b")])
+
+
+def compared_rows(spark):
+    recs = spark.range(6).selectExpr("id row_id", "'p' prefix", "cast(id as string) item")
+    expected = [(a, b) for a in range(6) for b in range(a + 1, 6)][1:] + [(2, 3), (7, 8)]  # (0, 1) is missing
+    return C.generate_candidates(recs), spark.createDataFrame(
+        [("p", str(a), str(b)) for a, b in expected], "prefix string, item_a string, item_b string")
+
+
+def holds_candidates(df):
+    """Whether an aggregate or a sort holds single candidates after they are built."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    built = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line or "BroadcastHashJoin" in line)
+    return any("Aggregate(" in line and "item_a" in line or "Sort [" in line for line in lines[:built])
+
+
+def test_outputs_are_compared_without_holding_them(spark):
+    diff = compare.diff_outputs(*compared_rows(spark))
+    assert sorted(map(tuple, diff.collect())) == [("p", "0", "1", 1, 0), ("p", "2", "3", 1, 2), ("p", "7", "8", 0, 1)]
+    assert not holds_candidates(diff)
