@@ -92,3 +92,9 @@ def test_outputs_are_compared_without_holding_them(spark):
     diff = compare.diff_outputs(*compared_rows(spark))
     assert sorted(map(tuple, diff.collect())) == [("p", "0", "1", 1, 0), ("p", "2", "3", 1, 2), ("p", "7", "8", 0, 1)]
     assert not holds_candidates(diff)
+
+
+def test_differences_are_summed_without_holding_outputs(spark):
+    summary = compare.diff_summary_by_prefix(*compared_rows(spark))
+    assert list(map(tuple, summary.collect())) == [("p", 15, 16, 1, 2)]
+    assert not holds_candidates(summary)
