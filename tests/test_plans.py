@@ -5,6 +5,7 @@ from culprit import jobs
 from culprit.functions.tokens import FAULT_TOKEN
 from culprit.operators import candidates as C
 from culprit.operators import compare
+from culprit.operators.failure import CandidateDiffTest
 from culprit.operators.faults import faulty_candidates
 from culprit.operators.provenance import trace_rows_forward
 from culprit.sources.tables import itemset_lines
@@ -98,3 +99,14 @@ def test_differences_are_summed_without_holding_outputs(spark):
     summary = compare.diff_summary_by_prefix(*compared_rows(spark))
     assert list(map(tuple, summary.collect())) == [("p", 15, 16, 1, 2)]
     assert not holds_candidates(summary)
+
+
+def test_outputs_of_trials_are_told_apart_without_moving_them(spark):
+    rows = [(1, "a", "b"), (1, "a", "b"), (2, "a", "b"), (3, None, "a"), (4, "c", "d"), (4, "d", "c")]
+    other = [(1, "a", "b"), (2, "a", "b"), (3, "a", None), (4, "d", "c"), (4, "c", "d"), (5, "e", "f")]
+    left, right = (spark.createDataFrame(r, "trial int, x string, y string") for r in (rows, other))
+    assert sorted(r[0] for r in compare.differing_keys(left, right, ["trial"], ["x", "y"]).collect()) == [1, 3, 5]
+    recs = spark.range(6).selectExpr("id row_id", "1 trial", "'p' prefix", "cast(id as string) item")
+    failing = CandidateDiffTest(lambda c: c.where("item_b != '5'")).failing(recs, ["trial"])
+    assert [r[0] for r in failing.collect()] == [1]
+    assert not holds_candidates(failing)
