@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from culprit.functions.tokens import FAULT_TOKEN
 from culprit.operators import candidates as C
-from culprit.operators.failure import FaultTokenTest
+from culprit.operators.failure import DifferentialTest, FaultTokenTest
 from culprit.operators.minimize import (EqualSplit, GroupMinimizer, Minimizer, RandomSplit, RoundRobinSplit,
                                         WeightedSplit, minimize)
 from culprit.operators.provenance import trace_back
@@ -230,3 +230,16 @@ def test_plain_test_gives_the_batched_causes(spark):
 
     assert causes_of(minimize(rows, plain)) == [[0, 7]]
     assert causes_of(minimize(rows, plain)) == causes_of(minimize(rows, SetTest([{0, 7}])))
+
+
+@pytest.mark.parametrize("strategy", ["first", "all"])
+def test_trials_read_only_rows_of_failing_groups(spark, strategy):
+    recs = spark.range(60).selectExpr("id row_id", "cast(id % 10 as string) prefix", "concat('x', id) item")
+    test = DifferentialTest("x47", "y")
+    every, traced = (minimize(recs, test, strategy=strategy, trace=trace) for trace in (False, True))
+    assert {r["prefix"] for r in traced.search.tested.collect()} == {"7"}
+    assert causes_of(traced) == causes_of(every) != []
+
+    def log(found):
+        return [{k: v for k, v in t.items() if k != "elapsed_us"} for t in found.state.trials]
+    assert log(traced) == log(every)
