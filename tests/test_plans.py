@@ -1,6 +1,8 @@
 """Plan shape: one scan of the input, pruned columns, no Python in the hot
 path, no group gathered into an array by candidate generation."""
 
+from pyspark.sql import functions as F
+
 from culprit import jobs
 from culprit.functions.tokens import FAULT_TOKEN
 from culprit.operators import candidates as C
@@ -8,7 +10,8 @@ from culprit.operators import compare
 from culprit.operators.failure import CandidateDiffTest
 from culprit.operators.faults import faulty_candidates
 from culprit.operators.provenance import trace_rows_forward
-from culprit.sources.tables import itemset_lines
+from culprit.plans import requests as R
+from culprit.sources.tables import DEBUG_REQUESTS, ITEMSET_LINES, itemset_lines
 
 
 def final_plan(df):
@@ -110,3 +113,41 @@ def test_outputs_of_trials_are_told_apart_without_moving_them(spark):
     failing = CandidateDiffTest(lambda c: c.where("item_b != '5'")).failing(recs, ["trial"])
     assert [r[0] for r in failing.collect()] == [1]
     assert not holds_candidates(failing)
+
+
+def _requests(spark, *given):
+    """Requests made up for the test; what isn't given is null."""
+    rows = [tuple({"request_id": i, **r}.get(c) for c in DEBUG_REQUESTS.names) for i, r in enumerate(given)]
+    return spark.createDataFrame(rows, DEBUG_REQUESTS)
+
+
+def _landed(spark, *lines):
+    return spark.createDataFrame([(i, "landing/a", i, line, i % 2, None) for i, line in enumerate(lines)], ITEMSET_LINES)
+
+
+def test_more_traced_requests_do_not_read_all_lines_more_often(spark, tmp_path):
+    def lines_read(n):
+        read = spark.sparkContext.accumulator(0)
+
+        def touch(line):
+            read.add(1)
+            return line
+
+        lines = _landed(spark, "a,b", "a,c", "b,c").withColumn("line", F.udf(touch, "string").asNondeterministic()("line"))
+        requests = _requests(spark, *[{"job": "localize", "fault_token": "x"}] * n)
+        assert R.localize_report(requests, lines, str(tmp_path / str(n))).count() == n
+        return read.value
+
+    assert 0 < lines_read(4) == lines_read(1)
+
+
+def test_suspect_lines_are_whole_groups_as_they_landed(spark, tmp_path):
+    lines = _landed(spark, "a,b", "a,x\r", "a,b", "x,b", "xx,b", "w,b", "v*,b", "t,t", "t,a\r\r", "x", None, ",x", "b,w")
+    requests = R.accepted_requests(_requests(
+        spark, {"job": "localize", "fault_token": "x"}, {"job": "marker", "watch_token": "w"},
+        {"job": "differential", "trigger_token": "t", "replacement_token": "r"}))
+    found = R.suspect_lines(lines, requests, str(tmp_path))
+    assert found.schema == lines.schema
+    assert sorted(r["row_id"] for r in found.collect()) == [0, 1, 2, 3, 5, 6, 7, 8, 11]
+    assert found.exceptAll(lines).count() == 0
+    assert R.suspect_lines(lines, [], str(tmp_path / "none")).count() == 0
