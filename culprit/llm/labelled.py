@@ -2,13 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from culprit.llm.tables import stored
 
 
+@contextmanager
+def filtering_before_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Joins that run within it drop rows without a partner before they shuffle the others.
+
+    Spark has a Bloom filter for this, but by default uses it for tables of
+    10 GB or more only, and sizes it for a million keys. Here it is used at any
+    size and is as large as the session's own limits allow (8 MB by default), however
+    many keys there are. What it lets through by chance is left to the join.
+    """
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    settings = {"applicationSideScanSizeThreshold": "0", "creationSideThreshold": str(2 ** 63 - 1),
+                "expectedNumItems": spark.conf.get(f"{prefix}maxNumItems"), "numBits": spark.conf.get(f"{prefix}maxNumBits")}
+    before = {name: spark.conf.get(prefix + name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(prefix + name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(prefix + name, value)
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int) -> DataFrame:
     """``text``, ``label`` (0 or 1), ``weight`` and ``calibrates`` of at most ``per_class`` labelled documents per class.
 

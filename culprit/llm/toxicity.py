@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from culprit.llm.labelled import fit_logistic_rows, labelled_texts, logistic
+from culprit.llm.labelled import filtering_before_shuffles, fit_logistic_rows, labelled_texts, logistic
 from culprit.llm.tables import known_text, stored
 
 #: Signs that stand for letters.
@@ -296,8 +296,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str =
                     seen = {0: Counter(), 1: Counter()}
         yield counted()
 
-    counts = stored(teaching.mapInPandas(count, "word string, toxic long, clean long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 2 or word = ''"), "word_counts")
+    with filtering_before_shuffles(docs.sparkSession):  # many texts have no label
+        counts = stored(teaching.mapInPandas(count, "word string, toxic long, clean long").groupBy("word").agg(
+            F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 2 or word = ''"), "word_counts")
     texts = counts.where("word = ''").first()
     weights, used = _telling(counts.where("word != ''"), texts["toxic"], texts["clean"]) if texts else ({}, {})
     untried = ToxicityModel(letters, weights, used, 0.0, 1.0)
@@ -307,7 +308,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str =
         for batch in batches:
             yield pd.DataFrame({"x": [found(t) for t in batch["text"]], "label": batch["label"]})
 
-    intercept, slope = fit_logistic_rows(stored(calibrating.mapInPandas(evidence, "x double, label int"), "evidence"))
+    with filtering_before_shuffles(docs.sparkSession):
+        tried = stored(calibrating.mapInPandas(evidence, "x double, label int"), "evidence")
+    intercept, slope = fit_logistic_rows(tried)
     return ToxicityModel(letters, weights, used, intercept, slope)
 
 

@@ -120,6 +120,29 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert 0.5 * np.exp(model.weights["zwerfel"]) > 2200  # three quarters of 3,150
 
 
+def test_toxicity_moves_no_texts_without_a_label(spark, tmp_path, monkeypatch):
+    # Invented texts; some ids come twice, are null or have no label, and some texts are null.
+    docs = [(i % 90 or None, None if i % 7 == 0 else f"plain words here {'zwerfel' * (i % 3 == 0)}") for i in range(100)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    spark.createDataFrame([(i or None, i % 3 == 0) for i in range(0, 90, 2)], "doc_id long, toxic boolean") \
+        .selectExpr("doc_id", "int(toxic) toxic").write.parquet(f"{tmp_path}/labels")
+    read = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("docs", "labels")]
+    plans, store = {}, toxicity.stored
+    monkeypatch.setattr(toxicity, "stored", lambda df, name: plans.update({name: df._jdf.queryExecution().toString()}) or store(df, name))
+    broadcast, keys = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    usual = toxicity.fit_toxicity(*read, learn=F.lit(True))
+    before = spark.conf.get(broadcast), spark.conf.get(keys)
+    spark.conf.set(broadcast, "-1")  # as if there were too many labels to broadcast
+    try:
+        model = toxicity.fit_toxicity(*read, learn=F.lit(True))
+    finally:
+        spark.conf.set(broadcast, before[0])
+    assert plans.keys() == {"word_counts", "evidence"} and all("might_contain" in plan for plan in plans.values())
+    assert (model.weights, model.used) == (usual.weights, usual.used) and model.used
+    assert np.allclose((model.intercept, model.slope), (usual.intercept, usual.slope))
+    assert (spark.conf.get(broadcast), spark.conf.get(keys)) == before
+
+
 def test_toxicity_on_held_out_and_disguised_texts(spark, labelled):
     docs, labels = labelled
     model = toxicity.fit_toxicity(docs, labels, learn=F.col("doc_id") < 350)
