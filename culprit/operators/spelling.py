token_spelling_impact: pair only items that cleaning merges

Symptom: The query read the cleaned items again for nearly every step and shuffled them each time.
Evidence: Each of three candidate runs filtered, grouped and joined all 1.1 million items, of which few have several spellings; 10.1 million rows read, 691 MB shuffled.
Fix: The merged prefixes and items are found first and written, then the few items they concern; candidates are built from those alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 878 -> 665 s, shuffle 6.89 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.82 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 437 -> 235 MB; at 6 GB of input CPU 4565 -> 2172 s, shuffle 43.33 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 20.26 -> 10.93 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 1147 -> 662 s, shuffle 6.89 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.82 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 437 -> 235 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from culprit.operators import candidates as C
+from culprit.runtime import run_folder
 
 #: Characters with Unicode's White_Space property, and the zero width space.
 SPACES = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200C),
@@ -39,6 +40,29 @@ def cleaned(text: str) -> Column:
                       _clean_all(F.when(~ascii_only, F.col(text))))
 
 
+def with_several_spellings(items: DataFrame) -> DataFrame:
+    """The items that cleaning merges with others: those of prefixes that become
+    one (``prefix_merges``), and those that become one within their prefix
+    (``item_merges``). The merged keys and then the items are written, so that
+    Spark knows how few there are."""
+    folder = run_folder(items.sparkSession, "several_spellings")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    prefixes = written(items.groupBy("clean_prefix").agg(F.min("prefix").alias("_lo"), F.max("prefix").alias("_hi"))
+                       .where("_lo < _hi").select("clean_prefix", F.lit(True).alias("_prefix_merges")), "prefixes")
+    # Items that share a hash by chance are taken along here and give no candidate later.
+    hashed = items.withColumn("_hash", F.xxhash64("prefix", "clean_item"))
+    hashes = written(hashed.groupBy("_hash").agg(F.count("*").alias("_n"))
+                     .where("_n > 1").select("_hash", F.lit(True).alias("_item_merges")), "hashes")
+    return written(hashed.join(prefixes, "clean_prefix", "left").join(hashes, "_hash", "left")
+                   .where("_prefix_merges or _item_merges")
+                   .select(*items.columns, F.coalesce("_prefix_merges", F.lit(False)).alias("prefix_merges"),
+                           F.coalesce("_item_merges", F.lit(False)).alias("item_merges")), "items")
+
+
 def spelling_impact(items: DataFrame) -> DataFrame:
     """``change, prefix, item_a, item_b`` from distinct ``prefix, item, clean_prefix, clean_item``.
 
@@ -46,12 +70,12 @@ def spelling_impact(items: DataFrame) -> DataFrame:
     becomes. They only arise where several prefixes become one, so no other
     group is paired. ``made_up``: candidates whose items are one token.
     """
-    spellings = items.groupBy("clean_prefix").agg(F.min("prefix").alias("_lo"), F.max("prefix").alias("_hi"))
-    merged = (items.join(spellings.where("_lo < _hi"), "clean_prefix", "left_semi")
-              .select(F.col("clean_prefix").alias("prefix"), F.col("prefix").alias("spelled"), F.col("clean_item").alias("item")))
+    several = with_several_spellings(items)
+    merged = several.where("prefix_merges").select(
+        F.col("clean_prefix").alias("prefix"), F.col("prefix").alias("spelled"), F.col("clean_item").alias("item"))
     pair = ["prefix", "item_a", "item_b"]
     missed = C.generate_candidates(merged).join(C.generate_candidates(merged, ["spelled"]), pair, "left_anti")
-    made_up = C.generate_candidates(items, ["clean_item"])
+    made_up = C.generate_candidates(several.where("item_merges"), ["clean_item"])
     return missed.select(F.lit("missed").alias("change"), *pair).unionByName(
         made_up.select(F.lit("made_up").alias("change"), *pair))
 

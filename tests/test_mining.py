@@ -79,6 +79,17 @@ def test_spellings_that_merge_prefixes_and_items(spark):
     assert got == {("missed", "p", "x", "y"), ("made_up", "p", "X ", "x"), ("made_up", "q", "STRASSE​", "straße")}
 
 
+def test_only_items_with_several_spellings_are_paired(spark, tmp_path):
+    rows = [("p", "x"), ("P", "y"), ("p", "z"), ("q", "a"), ("q", "A"), ("q", "b"), ("r", "a"), ("r", "b"), ("", ""), ("", " "), ("s", "a"), ("s", "a")]
+    recs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row_id long, prefix string, item string")
+    spelling.with_cleaned(recs).write.parquet(f"{tmp_path}/items")
+    got = spelling.spelling_impact(spark.read.parquet(f"{tmp_path}/items"))
+    # All items are read to find these few, and never again.
+    read = spark.read.parquet(*got.inputFiles()).select("prefix", "item")
+    assert {tuple(r) for r in read.collect()} == {("p", "x"), ("P", "y"), ("p", "z"), ("q", "a"), ("q", "A"), ("", ""), ("", " ")}
+    assert sorted(map(tuple, got.collect())) == [("made_up", "", "", " "), ("made_up", "q", "A", "a"), ("missed", "p", "x", "y"), ("missed", "p", "y", "z")]
+
+
 def faulty(pairs):
     return {c for c in candidates_of(pairs) if FAULT in (*c[0].split(","), *c[1:])}
 
