withdrawn_file_impact: move items only to where they are paired

Symptom: The query shuffled several times what it read.
Evidence: To learn the sizes of groups it grouped the input a second time, then shuffled all items by prefix to join the sizes, and once more to pair them; 375 MB for 2.1 million lines.
Fix: The distinct items are written once, and so is the list of groups over 64 items, by hash. Spark broadcasts that list only while it is small, so items are shuffled just to be paired.
Effect: at 1 GB of input CPU 841 -> 673 s, shuffle 3.83 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.14 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4961 -> 3730 s, shuffle 23.88 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 7.35 GB, longest task 53 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 798 -> 570 s, shuffle 3.83 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.14 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -194,20 +194,35 @@ def _pairs(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*_g(keys), "item_a", "item_b"))
 
 
+def hot_hashes(items: DataFrame, keys: Sequence[str] = (), hot_items: int = HOT_ITEMS) -> DataFrame:
+    """The hashes ``_group`` of groups of more than ``hot_items`` items, with their
+    bucket count ``_hb``. Groups that share a hash by chance get more buckets than
+    they need."""
+    return (items.groupBy(F.xxhash64(*_g(keys)).alias("_group")).agg(F.count("*").alias("_m"))
+            .where(F.col("_m") > hot_items)
+            .select("_group", F.ceil(F.col("_m") / F.lit(hot_items)).cast("int").alias("_hb")))
+
+
 def item_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str] = (),
-               hot_items: int = HOT_ITEMS) -> DataFrame:
+               hot_items: int = HOT_ITEMS, hot: DataFrame | None = None) -> DataFrame:
     """Pairs ``(keys, prefix, x, y)`` of a left item and a different right
     item of the same group. Right items of a group with more than
     ``hot_items`` of them are hashed into buckets and each left item meets
-    every bucket, so a hot group is again spread over many join keys."""
+    every bucket, so a hot group is again spread over many join keys.
+
+    ``hot`` is ``hot_hashes`` of the right items, if the caller has written it:
+    as long as that table is small, no item is moved to learn its group's buckets."""
     g = _g(keys)
-    sizes = right.groupBy(*g).agg(F.count("*").alias("_m"))
-    buckets = sizes.select(*g, F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(hot_items)))
-                           .cast("int").alias("_b"))
-    r = join_on(right, buckets, g).withColumn(
-        "_bk", F.pmod(F.xxhash64("y"), F.col("_b")).cast("int")).drop("_b")
-    lft = join_on(left, buckets, g).withColumn(
-        "_bk", F.explode(F.sequence(F.lit(0), F.col("_b") - 1))).drop("_b")
+    if hot is None:
+        hot = hot_hashes(right, keys, hot_items)
+
+    def bucketed(side: DataFrame, bucket: Column) -> DataFrame:
+        return (side.withColumn("_group", F.xxhash64(*g)).join(hot, "_group", "left")
+                .withColumn("_b", F.coalesce("_hb", F.lit(1)))
+                .withColumn("_bk", bucket).drop("_group", "_hb", "_b"))
+
+    lft = bucketed(left, F.explode(F.sequence(F.lit(0), F.col("_b") - 1)))
+    r = bucketed(right, F.pmod(F.xxhash64("y"), F.col("_b")).cast("int"))
     return join_on(lft, r, [*g, "_bk"]).where(F.col("x") != F.col("y")).drop("_bk")
 
 

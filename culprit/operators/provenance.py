@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from culprit.functions.tokens import FAULT_TOKEN, has_token
 from culprit.operators import candidates as C
 from culprit.operators.failure import FaultTokenTest, GroupTest
+from culprit.runtime import run_folder, written
 
 
 def lineage_edges(recs: DataFrame, cands: DataFrame) -> DataFrame:
@@ -104,16 +105,20 @@ def trace_forward(recs_with_line: DataFrame, token: str = FAULT_TOKEN) -> DataFr
 def withdrawal_impact(recs: DataFrame) -> DataFrame:
     """Candidates that vanish when one ``source_file`` is withdrawn: those with
     an item that its group has from that file alone. Pairs are built only
-    around such items."""
-    items = (recs.groupBy("prefix", "item")
-             .agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
-             .select("prefix", "item", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_sole")))
+    around such items. The items and the list of hot groups are written, so
+    items are moved only once more, to where they are paired."""
+    folder = run_folder(recs.sparkSession, "withdrawal_impact")
+    items = written(recs.groupBy("prefix", "item")
+                    .agg(F.min("source_file").alias("_lo"), F.max("source_file").alias("_hi"))
+                    .select("prefix", "item", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_sole")),
+                    f"{folder}/items")
+    hot = written(C.hot_hashes(items), f"{folder}/hot")
     left = (items.where("_sole is not null")
             .select("prefix", F.col("item").alias("x"), F.col("_sole").alias("source_file")))
     right = items.select("prefix", F.col("item").alias("y"), F.col("_sole").alias("_other"))
     # With both items from the same file alone, the pair is listed from its smaller item.
     twice = F.col("source_file").eqNullSafe(F.col("_other")) & (F.col("y") < F.col("x"))
-    return (C.item_pairs(left, right).where(~twice)
+    return (C.item_pairs(left, right, hot=hot).where(~twice)
             .select("source_file", "prefix", F.least("x", "y").alias("item_a"),
                     F.greatest("x", "y").alias("item_b")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from culprit.operators import candidates as C
-from culprit.runtime import run_folder
+from culprit.runtime import run_folder, written
 
 #: Characters with Unicode's White_Space property, and the zero width space.
 SPACES = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200C),
@@ -46,21 +46,16 @@ def with_several_spellings(items: DataFrame) -> DataFrame:
     (``item_merges``). The merged keys and then the items are written, so that
     Spark knows how few there are."""
     folder = run_folder(items.sparkSession, "several_spellings")
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
-
     prefixes = written(items.groupBy("clean_prefix").agg(F.min("prefix").alias("_lo"), F.max("prefix").alias("_hi"))
-                       .where("_lo < _hi").select("clean_prefix", F.lit(True).alias("_prefix_merges")), "prefixes")
+                       .where("_lo < _hi").select("clean_prefix", F.lit(True).alias("_prefix_merges")), f"{folder}/prefixes")
     # Items that share a hash by chance are taken along here and give no candidate later.
     hashed = items.withColumn("_hash", F.xxhash64("prefix", "clean_item"))
     hashes = written(hashed.groupBy("_hash").agg(F.count("*").alias("_n"))
-                     .where("_n > 1").select("_hash", F.lit(True).alias("_item_merges")), "hashes")
+                     .where("_n > 1").select("_hash", F.lit(True).alias("_item_merges")), f"{folder}/hashes")
     return written(hashed.join(prefixes, "clean_prefix", "left").join(hashes, "_hash", "left")
                    .where("_prefix_merges or _item_merges")
                    .select(*items.columns, F.coalesce("_prefix_merges", F.lit(False)).alias("prefix_merges"),
-                           F.coalesce("_item_merges", F.lit(False)).alias("item_merges")), "items")
+                           F.coalesce("_item_merges", F.lit(False)).alias("item_merges")), f"{folder}/items")
 
 
 def spelling_impact(items: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_base(spark: SparkSession) -> str:
@@ -32,3 +32,10 @@ def checkpoint_base(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of job ``name``."""
     return f"{checkpoint_base(spark)}/culprit/{name}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back. Spark then knows
+    the table's size when it plans a join."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,6 +1,8 @@
 """Plan shape: one scan of the input, pruned columns, no Python in the hot
 path, no group gathered into an array by candidate generation."""
 
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from culprit import jobs
@@ -9,7 +11,7 @@ from culprit.operators import candidates as C
 from culprit.operators import compare
 from culprit.operators.failure import CandidateDiffTest
 from culprit.operators.faults import faulty_candidates
-from culprit.operators.provenance import trace_rows_forward
+from culprit.operators.provenance import trace_rows_forward, withdrawal_impact
 from culprit.plans import requests as R
 from culprit.sources.tables import DEBUG_REQUESTS, ITEMSET_LINES, itemset_lines
 
@@ -50,6 +52,29 @@ def test_pair_count_law(spark, sf001):
         assert C.generate_candidates(recs, hot_items=h).count() == sizes
 
 
+def test_withdrawal_moves_items_once_to_where_they_are_paired(spark):
+    # A group of 300 items, repeated rows, a null file, an item that two files have, a lone item and empty texts.
+    rows = [("hot", str(i), "ab"[i % 3 == 0]) for i in range(300)] * 2 + [("hot", "1", "b"), ("p", "x", "a"), ("p", "x", "b"), ("p", "y", "b"),
+                                                                        ("p", "z", None), ("q", "x", "a"), ("", "", "a"), ("", "x", "c")]
+    recs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row_id long, prefix string, item string, source_file string")
+    files = defaultdict(lambda: defaultdict(set))
+    for prefix, item, file in rows:
+        files[prefix][item] |= {file} - {None}
+    expected = {(f, p, a, b) for p, items in files.items() for a in items for b in items if a < b
+                for x in (a, b) if len(items[x]) == 1 for f in items[x]}
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "4k")  # the list of hot groups is smaller, the items are not
+    try:
+        lost = withdrawal_impact(recs)
+        plan = lost._jdf.queryExecution().executedPlan().toString()
+        got = [tuple(r) for r in lost.collect()]
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(got) == len(expected) and set(got) == expected
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("SortMergeJoin") == 1
+
+
 def test_a_hot_group_is_traced_forward_on_many_join_keys(spark):
     recs = spark.range(200).selectExpr("id row_id", "'p' prefix", "cast(id as string) item")
     traced = trace_rows_forward(recs, recs.where("row_id < 2"))
